@@ -70,3 +70,19 @@ def ratio(num: str, den: str, places: int, num_scale: int = 0) -> str:
 
 def week(day: str) -> str:
     return f"CAST(floor((({day}) - DATE '2021-01-01') / 7) + 1 AS BIGINT)"
+
+
+def ratio_units(num: str, den: str, places: int, num_scale: int = 0) -> str:
+    """The rounded ratio of :func:`ratio` times ``10**places`` as an integer."""
+    factor = 10 ** (places - num_scale)
+    n = f"CAST({num} AS HUGEINT)"
+    d = f"CAST({den} AS HUGEINT)"
+    return f"(CASE WHEN {d} > 0 THEN sign({n}) * ((2 * abs({n}) * {factor} + {d}) // (2 * {d})) END)"
+
+
+def cents(c: str) -> str:
+    return f"CAST({c} * 100 AS BIGINT)"
+
+
+def pay(km: str) -> str:
+    return f"CAST(CAST({km} AS DECIMAL(20,2)) * CAST(0.30 AS DECIMAL(4,2)) AS DECIMAL(20,3))"
