@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.lists import is_blank_text, is_empty_list
-from tavola.operators.cleaning import delivery_flags, lines_of_fulfilled_orders
+from tavola.functions.numeric import cents, exact_ratio
+from tavola.operators.cleaning import clean_deliveries, delivery_flags, lines_of_fulfilled_orders
 from tavola.operators.pricing import base_price
 from tavola.plans import duckdb_common as q
 from tavola.plans.base import job_of
@@ -239,3 +240,60 @@ volume_by_hour_job = job_of(volume_by_hour, "customer_orders")
 volume_by_weekday_job = job_of(volume_by_weekday, "customer_orders")
 daily_order_summary_job = job_of(daily_order_summary, "customer_orders", "runner_orders",
                                  "pizza_names")
+
+
+def customer_order_profile(lines: DataFrame, runs: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per ordering customer (NULL its own group): volumes, changes, revenue, distance.
+
+    Output ``customer_id, line_count, order_count, delivered_lines,
+    changed_lines, delivered_revenue, avg_distance, first_order_time,
+    last_order_time``.  Lines are reduced per (customer, order) first, so a
+    large account reaches the final aggregation as one row per order.
+    """
+    flags = clean_deliveries(runs).select("order_id", "is_delivered", "distance_km")
+    joined = (lines.join(flags, "order_id", "left")
+              .join(names.select("pizza_id", "pizza_name"), "pizza_id", "left"))
+    delivered = F.coalesce("is_delivered", F.lit(False))
+    changed = delivered & (~is_empty_list("exclusions") | ~is_empty_list("extras"))
+    per_order = joined.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        _count_if(delivered).alias("n_delivered"),
+        _count_if(changed).alias("n_changed"),
+        F.sum(F.when(delivered, base_price(F.col("pizza_name"))).otherwise(F.lit(0))).alias("revenue"),
+        F.max(F.when(delivered, F.col("distance_km"))).alias("distance_km"),
+        F.min("order_time").alias("first_time"),
+        F.max("order_time").alias("last_time"))
+    return per_order.groupBy("customer_id").agg(
+        F.sum("n_lines").cast("long").alias("line_count"),
+        F.count(F.lit(1)).cast("long").alias("order_count"),
+        F.sum("n_delivered").cast("long").alias("delivered_lines"),
+        F.sum("n_changed").cast("long").alias("changed_lines"),
+        F.sum("revenue").cast("long").alias("delivered_revenue"),
+        exact_ratio(F.sum(cents(F.col("distance_km"))), F.count("distance_km"), 6, num_scale=2)
+        .alias("avg_distance"),
+        F.min("first_time").alias("first_order_time"),
+        F.max("last_time").alias("last_order_time"))
+
+
+CUSTOMER_ORDER_PROFILE_SQL = f"""
+WITH {q.RUNS_CTE},
+x AS (SELECT l.*, r.is_delivered, r.distance_km, n.pizza_name FROM customer_orders l
+      LEFT JOIN runs r ON l.order_id = r.order_id LEFT JOIN pizza_names n ON l.pizza_id = n.pizza_id),
+po AS (SELECT customer_id, order_id, count(*) AS nl,
+              sum(CASE WHEN is_delivered THEN 1 ELSE 0 END) AS nd,
+              sum(CASE WHEN is_delivered AND (NOT {q.empty('exclusions')} OR NOT {q.empty('extras')})
+                       THEN 1 ELSE 0 END) AS nc,
+              sum(CASE WHEN is_delivered THEN {q.price('pizza_name')} ELSE 0 END) AS rev,
+              max(CASE WHEN is_delivered THEN distance_km END) AS d,
+              min(order_time) AS f, max(order_time) AS t
+       FROM x GROUP BY customer_id, order_id)
+SELECT customer_id, CAST(sum(nl) AS BIGINT) AS line_count, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(sum(nd) AS BIGINT) AS delivered_lines, CAST(sum(nc) AS BIGINT) AS changed_lines,
+       CAST(sum(rev) AS BIGINT) AS delivered_revenue,
+       {q.ratio(f"sum({q.cents('d')})", 'count(d)', 6, 2)} AS avg_distance,
+       min(f) AS first_order_time, max(t) AS last_order_time
+FROM po GROUP BY customer_id
+"""
+
+customer_order_profile_job = job_of(customer_order_profile, "customer_orders", "runner_orders",
+                                    "pizza_names")
