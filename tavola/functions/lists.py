@@ -34,11 +34,20 @@ def is_empty_list(c: Column | str) -> Column:
     return c.isNull() | is_blank_text(c)
 
 
+# Splitting the trimmed text on commas with their surrounding spaces yields the
+# tokens already trimmed of spaces, with no per-token function call.
+_SEPARATOR = " *, *"
+
+
+def split_tokens(c: Column | str) -> Column:
+    """array<string> of the trimmed tokens of a list text (not checked for emptiness)."""
+    return F.split(F.trim(_col(c)), _SEPARATOR, -1)
+
+
 def list_tokens(c: Column | str) -> Column:
     """array<string> of the trimmed tokens; an empty list gives an empty array."""
     c = _col(c)
-    return F.when(is_empty_list(c), F.array().cast("array<string>")).otherwise(
-        F.transform(F.split(c, ",", -1), lambda t: F.trim(t)))
+    return F.when(is_empty_list(c), F.array().cast("array<string>")).otherwise(split_tokens(c))
 
 
 def token_id(token: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tavola.functions.lists import is_blank_text, is_empty_list, list_ids
+from tavola.functions.lists import is_blank_text, is_empty_list, split_tokens, token_id
 from tavola.functions.parsing import (
     is_cancellation_empty,
     is_unreadable,
@@ -127,15 +127,29 @@ def explode_id_list(df: DataFrame, column: str, keys: tuple[str, ...] = ("order_
                     max_items: int | None = None) -> DataFrame:
     """One row per token of a comma-separated id list: ``*keys, pos, topping_id``.
 
+    Empty lists are filtered out, the rest exploded into trimmed tokens and
+    each token read as an id; no per-row array function is involved.
+
     ``pos`` is 1-based; ``topping_id`` is NULL for junk tokens.  Empty lists give
     no rows; repeats are kept.  ``max_items`` keeps only the first tokens when
     given (no cap by default).
     """
-    ids = list_ids(column)
+    tokens = (df.filter(~is_empty_list(column))
+              .select(*keys, F.posexplode(split_tokens(column)).alias("pos0", "token")))
     if max_items is not None:
-        ids = F.slice(ids, 1, max_items)
-    return df.select(*keys, F.posexplode(ids).alias("pos0", "topping_id")).select(
-        *keys, (F.col("pos0") + 1).cast("int").alias("pos"), "topping_id")
+        tokens = tokens.filter(F.col("pos0") < max_items)
+    return tokens.select(*keys, (F.col("pos0") + 1).cast("int").alias("pos"),
+                         token_id(F.col("token")).alias("topping_id"))
+
+
+def explode_valid_ids(df: DataFrame, column: str, keys: tuple[str, ...] = ("order_id",)) -> DataFrame:
+    """One row per id token of a list column, junk tokens dropped: ``*keys, topping_id``.
+
+    The list is exploded first and each token parsed afterwards, so the
+    parsing is plain generated code rather than a per-row array function.
+    """
+    return (explode_id_list(df, column, keys).filter(F.col("topping_id").isNotNull())
+            .select(*keys, "topping_id"))
 
 
 def explode_extras(lines: DataFrame) -> DataFrame:

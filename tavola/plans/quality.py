@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.functions.lists import junk_count, valid_ids
-from tavola.operators.cleaning import LINE_COLUMNS, unreadable_delivery_values
+from tavola.operators.cleaning import (
+    LINE_COLUMNS,
+    explode_id_list,
+    explode_valid_ids,
+    unreadable_delivery_values,
+)
 from tavola.plans import duckdb_common as q
 from tavola.plans.base import job_of
 
@@ -44,9 +48,10 @@ def check_order_references(purchases: DataFrame, menu: DataFrame, members: DataF
     no check reads its rows.
     """
     del members
-    line_ids = lines.select(F.explode(F.concat(valid_ids("exclusions"), valid_ids("extras")))
-                            .alias("topping_id"))
-    recipe_ids = recipes.select(F.explode(valid_ids("toppings")).alias("topping_id"))
+    line_tokens = (explode_id_list(lines, "exclusions", ())
+                   .unionByName(explode_id_list(lines, "extras", ())))
+    line_ids = line_tokens.filter(F.col("topping_id").isNotNull()).select("topping_id")
+    recipe_ids = explode_valid_ids(recipes, "toppings", ())
     topping_ids = toppings.select("topping_id")
     repeats = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     parts = [
@@ -61,7 +66,7 @@ def check_order_references(purchases: DataFrame, menu: DataFrame, members: DataF
         _count_rows(lines.filter(F.col("customer_id").isNull()), "lines_missing_customer"),
         _count_rows(lines.filter(F.col("order_time").isNull()), "lines_missing_time"),
         _sum_of(repeats, F.col("n") - 1, "repeated_lines"),
-        _sum_of(lines, junk_count("exclusions") + junk_count("extras"), "junk_list_tokens"),
+        _count_rows(line_tokens.filter(F.col("topping_id").isNull()), "junk_list_tokens"),
         _count_rows(line_ids.unionByName(recipe_ids).join(topping_ids, "topping_id", "left_anti"),
                     "unknown_topping_tokens"),
         _count_rows(unreadable_delivery_values(runs), "unreadable_delivery_values"),
@@ -132,20 +137,24 @@ def classify_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     The checks, in order: ``unknown_pizza``, ``missing_order_time``,
     ``junk_token`` (a list token that is not an id) and ``unknown_topping`` (a
     listed id with no topping).  Unknown ids are found by exploding the lists
-    of lines that have any and anti-joining the toppings; the flag is keyed by
-    (order, line), which repeated copies share.
+    of lines that have any and left-joining the toppings; the flags are keyed
+    by (order, line), which repeated copies share.
     """
-    listed = lines.select("order_id", "line_id", F.explode(
-        F.concat(valid_ids("exclusions"), valid_ids("extras"))).alias("topping_id"))
-    unknown = (listed.join(toppings.select("topping_id"), "topping_id", "left_anti")
-               .select("order_id", "line_id").distinct()
-               .withColumn("has_unknown", F.lit(True)))
+    key = ("order_id", "line_id")
+    tokens = (explode_id_list(lines, "exclusions", key)
+              .unionByName(explode_id_list(lines, "extras", key)))
+    known = toppings.select("topping_id", F.lit(True).alias("known"))
+    token_flags = (tokens.join(known, "topping_id", "left")
+                   .groupBy(*key).agg(
+                       F.max(F.col("topping_id").isNull()).alias("has_junk"),
+                       F.max(F.col("topping_id").isNotNull() & F.col("known").isNull())
+                       .alias("has_unknown")))
     flagged = (lines.join(names.select("pizza_id", F.lit(True).alias("is_named")), "pizza_id", "left")
-               .join(unknown, ["order_id", "line_id"], "left"))
+               .join(token_flags, list(key), "left"))
     reason = (F.when(F.col("is_named").isNull(), F.lit("unknown_pizza"))
               .when(F.col("order_time").isNull(), F.lit("missing_order_time"))
-              .when((junk_count("exclusions") + junk_count("extras")) > 0, F.lit("junk_token"))
-              .when(F.col("has_unknown"), F.lit("unknown_topping")))
+              .when(F.coalesce("has_junk", F.lit(False)), F.lit("junk_token"))
+              .when(F.coalesce("has_unknown", F.lit(False)), F.lit("unknown_topping")))
     return flagged.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
