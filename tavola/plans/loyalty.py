@@ -18,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.functions.numeric import exact_ratio
 from tavola.operators.relational import nearest_to_anchor, rows_at_extreme
+from tavola.plans import duckdb_common as q
 from tavola.plans.base import job_of
 
 PRICE_POINTS = 10          # loyalty points per currency unit
@@ -578,3 +580,50 @@ member_purchase_ranking_job = job_of(member_purchase_ranking, "purchases", "menu
 guest_loyalty_profile_job = job_of(guest_loyalty_profile, "purchases", "menu", "members")
 product_performance_job = job_of(product_performance, "purchases", "menu", "members")
 member_cohort_activity_job = job_of(member_cohort_activity, "purchases", "menu", "members")
+
+
+def guest_repeat_rate(purchases: DataFrame, windows: Sequence[int] = (30, 90)) -> DataFrame:
+    """Per month of first purchase: guests, and how many bought again within 30 and 90 days.
+
+    Output ``cohort_month, guests, returned_30, returned_90, repeat_30_percent,
+    repeat_90_percent``; a return is a purchase on a later day, products known
+    or not.  Purchases are reduced to distinct (guest, day) pairs first, so the
+    join of a guest's days with its first day sees at most one row per day.
+    """
+    days = (purchases.filter(F.col("order_date").isNotNull())
+            .select("customer_id", "order_date").distinct())
+    firsts = days.groupBy("customer_id").agg(F.min("order_date").alias("first_date"))
+    nexts = (days.join(firsts, "customer_id", "inner")
+             .filter(F.col("order_date") > F.col("first_date"))
+             .groupBy("customer_id").agg(F.min("order_date").alias("next_date")))
+    guests = (firsts.join(nexts, "customer_id", "left")
+              .select(F.trunc("first_date", "month").alias("cohort_month"),
+                      F.datediff("next_date", "first_date").alias("gap")))
+    counts = [F.count(F.when(F.col("gap") <= days_, 1)).cast("long").alias(f"returned_{days_}")
+              for days_ in windows]
+    per_cohort = guests.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).cast("long").alias("guests"), *counts)
+    shares = [exact_ratio(F.col(f"returned_{d}") * F.lit(100), F.col("guests"), 2)
+              .alias(f"repeat_{d}_percent") for d in windows]
+    return per_cohort.select("cohort_month", "guests", *[f"returned_{d}" for d in windows], *shares)
+
+
+GUEST_REPEAT_RATE_SQL = f"""
+WITH days AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE order_date IS NOT NULL),
+firsts AS (SELECT customer_id, min(order_date) AS first_date FROM days GROUP BY customer_id),
+nexts AS (SELECT d.customer_id, min(d.order_date) AS next_date FROM days d
+          JOIN firsts f ON d.customer_id = f.customer_id WHERE d.order_date > f.first_date
+          GROUP BY d.customer_id),
+g AS (SELECT CAST(date_trunc('month', f.first_date) AS DATE) AS cohort_month,
+             n.next_date - f.first_date AS gap
+      FROM firsts f LEFT JOIN nexts n ON f.customer_id = n.customer_id),
+c AS (SELECT cohort_month, count(*) AS guests, count(*) FILTER (WHERE gap <= 30) AS r30,
+             count(*) FILTER (WHERE gap <= 90) AS r90 FROM g GROUP BY cohort_month)
+SELECT cohort_month, CAST(guests AS BIGINT) AS guests, CAST(r30 AS BIGINT) AS returned_30,
+       CAST(r90 AS BIGINT) AS returned_90,
+       {q.ratio('r30 * 100', 'guests', 2)} AS repeat_30_percent,
+       {q.ratio('r90 * 100', 'guests', 2)} AS repeat_90_percent
+FROM c
+"""
+
+guest_repeat_rate_job = job_of(guest_repeat_rate, "purchases")
