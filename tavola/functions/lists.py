@@ -71,11 +71,6 @@ def token_count(c: Column | str) -> Column:
     return F.when(is_empty_list(c), F.lit(0)).otherwise(F.size(F.split(c, ",", -1)))
 
 
-def junk_count(c: Column | str) -> Column:
-    """Number of tokens of the list that are not ids."""
-    return F.size(F.filter(list_ids(c), lambda x: x.isNull()))
-
-
 def remove_all(bag: Column, removed: Column) -> Column:
     """``bag`` without any element that occurs in ``removed``; repeats of the rest kept.
 

@@ -157,6 +157,16 @@ QUALIFY n = max(n) OVER (PARTITION BY customer_id)
 
 # ---------------------------------------------------------------- membership
 
+def _daily_products(purchases: DataFrame) -> DataFrame:
+    """Purchases counted per (guest, day, product): ``customer_id, order_date, product_id, n``.
+
+    Repeated purchases collapse before any join keyed by guest, so a guest's
+    rows reach that join as at most one row per day and dish.
+    """
+    return purchases.groupBy("customer_id", "order_date", "product_id").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def _member_dates(members: DataFrame) -> DataFrame:
     return members.select("customer_id", "join_date").filter(F.col("join_date").isNotNull())
 
@@ -165,9 +175,13 @@ def first_member_purchase(purchases: DataFrame, members: DataFrame, menu: DataFr
     """The first dish each member bought on or after joining: ``customer_id, product_name``.
 
     The first purchase is ordered by date, then product id, and chosen before
-    the menu lookup; a member whose first dish is unknown is absent.
+    the menu lookup; a member whose first dish is unknown is absent.  Purchases
+    are reduced to the smallest product id per (guest, day) before they meet
+    the members table.
     """
-    after = (purchases.join(_member_dates(members), "customer_id", "inner")
+    daily_first = purchases.groupBy("customer_id", "order_date").agg(
+        F.min("product_id").alias("product_id"))
+    after = (daily_first.join(_member_dates(members), "customer_id", "inner")
              .filter(F.col("order_date") >= F.col("join_date")))
     first = after.groupBy("customer_id").agg(
         F.min(F.struct("order_date", "product_id")).alias("first"))
@@ -224,12 +238,12 @@ SELECT n.customer_id, m.product_name FROM nearest n JOIN menu m ON n.product_id
 
 def premember_spend(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Items and amount each member bought strictly before joining: ``customer_id, total_items, total_amount``."""
-    before = (purchases.join(_member_dates(members), "customer_id", "inner")
+    before = (_daily_products(purchases).join(_member_dates(members), "customer_id", "inner")
               .filter(F.col("order_date") < F.col("join_date"))
               .join(_menu_prices(menu), "product_id", "inner"))
     return before.groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("long").alias("total_items"),
-        F.sum("price").cast("long").alias("total_amount"))
+        F.sum("n").cast("long").alias("total_items"),
+        F.sum(F.col("price") * F.col("n")).cast("long").alias("total_amount"))
 
 
 PREMEMBER_SPEND_SQL = """
@@ -282,7 +296,7 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     member_rows = members.select("customer_id", "join_date")
     if customers is not None:
         member_rows = member_rows.filter(F.col("customer_id").isin(*customers))
-    counted = (purchases.filter(F.col("order_date") <= F.lit(_date(cutoff)))
+    counted = (_daily_products(purchases.filter(F.col("order_date") <= F.lit(_date(cutoff))))
                .join(member_rows, "customer_id", "inner")
                .join(_menu_prices(menu), "product_id", "inner"))
     in_window = F.col("order_date").between(F.col("join_date"),
@@ -292,7 +306,7 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame,
         doubled = in_window | F.col("product_id").isin(*bonus_products)
     multiplier = F.when(doubled, F.lit(points_per_unit * bonus)).otherwise(F.lit(points_per_unit))
     return counted.groupBy("customer_id").agg(
-        F.sum(F.col("price") * multiplier).cast("long").alias("total_points"))
+        F.sum(F.col("price") * multiplier * F.col("n")).cast("long").alias("total_points"))
 
 
 def promo_points_intended(purchases: DataFrame, menu: DataFrame, members: DataFrame,
@@ -479,8 +493,7 @@ def product_performance(purchases: DataFrame, menu: DataFrame, members: DataFram
 
     Purchases are reduced per (guest, day, product) before the join to members.
     """
-    reduced = purchases.groupBy("customer_id", "order_date", "product_id").agg(
-        F.count(F.lit(1)).alias("n"))
+    reduced = _daily_products(purchases)
     member_era = F.col("join_date").isNotNull() & (F.col("join_date") <= F.col("order_date"))
     per_product = (reduced.join(members.select("customer_id", "join_date"), "customer_id", "left")
                    .groupBy("product_id").agg(
