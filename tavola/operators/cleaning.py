@@ -103,24 +103,39 @@ def fulfilled_runs(runs: DataFrame, rule: str = "delivered") -> DataFrame:
     return cleaned.filter(F.col(flag))
 
 
+def by_order(lines: DataFrame) -> DataFrame:
+    """The lines hash-partitioned by ``order_id``.
+
+    Every order-level step (joins to courier orders, per-order pooling,
+    labels joined back to their lines) is keyed by order, so one shuffle of
+    the narrow line rows up front serves all of them: later joins and
+    aggregations keyed by order, or by order and more, need no further
+    exchange, and exploded token rows are never shuffled.  An order holds at
+    most a few dozen lines, so the partitions stay even.
+    """
+    return lines.repartition("order_id")
+
+
 def delivered_lines(lines: DataFrame, runs: DataFrame, rule: str = "delivered") -> DataFrame:
     """Order lines whose order has a courier order meeting ``rule``.
 
     The line's own columns are kept unchanged, followed by the order's
     ``runner_id, pickup_at, distance_km, duration_min``.  The courier orders are
     filtered and pruned before the join, which shuffles both sides on order_id
-    (or broadcasts the courier side when Spark finds it small).
+    (or broadcasts the courier side when Spark finds it small); the lines are
+    partitioned by order first (:func:`by_order`), which is the shuffle such
+    a join needs anyway and leaves the result ready for order-level steps.
     """
     fulfilled = fulfilled_runs(runs, rule).select(
         "order_id", "runner_id", "pickup_at", "distance_km", "duration_min")
-    return lines.join(fulfilled, "order_id", "inner").select(
+    return by_order(lines).join(fulfilled, "order_id", "inner").select(
         *LINE_COLUMNS, "runner_id", "pickup_at", "distance_km", "duration_min")
 
 
 def lines_of_fulfilled_orders(lines: DataFrame, runs: DataFrame, rule: str = "delivered") -> DataFrame:
     """The lines of :func:`delivered_lines` with only the line's own columns (a semi join)."""
     fulfilled = fulfilled_runs(runs, rule).select("order_id")
-    return lines.join(fulfilled, "order_id", "left_semi")
+    return by_order(lines).join(fulfilled, "order_id", "left_semi")
 
 
 def explode_id_list(df: DataFrame, column: str, keys: tuple[str, ...] = ("order_id", "line_id"),
