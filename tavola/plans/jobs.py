@@ -12,6 +12,7 @@ state, so a lost executor only costs the recomputation of its tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -100,6 +101,8 @@ PRICING_RESULTS: tuple[Result, ...] = (
 ALL_RESULTS: tuple[Result, ...] = (
     LOYALTY_RESULTS + ORDER_RESULTS + DELIVERY_RESULTS + INGREDIENT_RESULTS + PRICING_RESULTS)
 
+DEFAULT_PARALLELISM = 4
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("result", T.StringType(), False),
     T.StructField("row_count", T.LongType(), False),
@@ -141,12 +144,22 @@ def _tables_needed(results: Sequence[Result]) -> tuple[str, ...]:
 
 
 def run_results(spark: SparkSession, tables: Tables, results: Sequence[Result],
-                output_dir: str) -> DataFrame:
-    """Compute and write each result under ``output_dir``; one summary row per result."""
-    counts = []
-    for name, analysis, inputs in results:
+                output_dir: str, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+    """Compute and write each result under ``output_dir``; one summary row per result.
+
+    Up to ``parallelism`` results are computed at once as concurrent Spark
+    jobs of the same session, so small results fill the cores that a large
+    one leaves idle.  Each result is still written whole by its own job.
+    """
+
+    def compute(result: Result) -> tuple[str, int]:
+        name, analysis, inputs = result
+        spark.sparkContext.setJobDescription(f"tavola result {name}")
         answer = analysis(*(tables[t] for t in inputs))
-        counts.append((name, write_result(answer, f"{output_dir}/{name}")))
+        return name, write_result(answer, f"{output_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(compute, results))
     return spark.createDataFrame(counts, SUMMARY_SCHEMA)
 
 
