@@ -122,20 +122,20 @@ def delivered_lines(lines: DataFrame, runs: DataFrame, rule: str = "delivered")
     The line's own columns are kept unchanged, followed by the order's
     ``runner_id, pickup_at, distance_km, duration_min``.  The courier orders are
     filtered and pruned before the join, which shuffles both sides on order_id
-    (or broadcasts the courier side when Spark finds it small); the lines are
-    partitioned by order first (:func:`by_order`), which is the shuffle such
-    a join needs anyway and leaves the result ready for order-level steps.
+    (or broadcasts the courier side when Spark finds it small).  Callers with
+    order-level steps after the join pass lines partitioned by
+    :func:`by_order`, which a shuffled join then reuses.
     """
     fulfilled = fulfilled_runs(runs, rule).select(
         "order_id", "runner_id", "pickup_at", "distance_km", "duration_min")
-    return by_order(lines).join(fulfilled, "order_id", "inner").select(
+    return lines.join(fulfilled, "order_id", "inner").select(
         *LINE_COLUMNS, "runner_id", "pickup_at", "distance_km", "duration_min")
 
 
 def lines_of_fulfilled_orders(lines: DataFrame, runs: DataFrame, rule: str = "delivered") -> DataFrame:
     """The lines of :func:`delivered_lines` with only the line's own columns (a semi join)."""
     fulfilled = fulfilled_runs(runs, rule).select("order_id")
-    return by_order(lines).join(fulfilled, "order_id", "left_semi")
+    return lines.join(fulfilled, "order_id", "left_semi")
 
 
 def explode_id_list(df: DataFrame, column: str, keys: tuple[str, ...] = ("order_id", "line_id"),
