@@ -1,8 +1,8 @@
 """Data-quality checks: broken references, repeats, junk and unreadable values.
 
 Every check is a count computed by Spark over the whole tables (anti joins for
-references, array functions for list tokens); the report is the union of
-twelve one-row aggregates, always all twelve.
+references, exploded tokens for lists); the report always holds all twelve
+checks.  The four checks that look at single lines share one pass over them.
 """
 
 from __future__ import annotations
@@ -34,6 +34,31 @@ def _count_rows(df: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("check"), "violations")
 
 
+def _line_field_checks(lines: DataFrame, names: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Four checks of the order lines in one pass over them.
+
+    Unknown pizza, pizza without recipe, missing customer and missing order
+    time, as ``check, violations`` rows in that order.  The names and recipes
+    are reduced to their distinct pizza ids and left-joined, so every line is
+    read once and counted once however often a lookup row repeats; a line
+    whose pizza id is NULL matches nothing, as in an anti join.
+    """
+    known = names.select("pizza_id", F.lit(True).alias("__named")).distinct()
+    cooked = recipes.select("pizza_id", F.lit(True).alias("__recipe")).distinct()
+    flagged = (lines.select("pizza_id", "customer_id", "order_time")
+               .join(known, "pizza_id", "left").join(cooked, "pizza_id", "left"))
+    conditions = {
+        "lines_unknown_pizza": F.col("__named").isNull(),
+        "lines_without_recipe": F.col("__recipe").isNull(),
+        "lines_missing_customer": F.col("customer_id").isNull(),
+        "lines_missing_time": F.col("order_time").isNull(),
+    }
+    counts = flagged.agg(*[F.count(F.when(c, 1)).alias(name) for name, c in conditions.items()])
+    rows = F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("violations"))
+                     for name in conditions])
+    return counts.select(F.inline(rows))
+
+
 def _sum_of(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(name).alias("check"), "violations")
@@ -59,12 +84,7 @@ def check_order_references(purchases: DataFrame, menu: DataFrame, members: DataF
         _count_rows(runs.join(lines.select("order_id"), "order_id", "left_anti"), "runs_without_lines"),
         _count_rows(runs.join(runners.select("runner_id"), "runner_id", "left_anti"),
                     "runs_unknown_runner"),
-        _count_rows(lines.join(names.select("pizza_id"), "pizza_id", "left_anti"),
-                    "lines_unknown_pizza"),
-        _count_rows(lines.join(recipes.select("pizza_id"), "pizza_id", "left_anti"),
-                    "lines_without_recipe"),
-        _count_rows(lines.filter(F.col("customer_id").isNull()), "lines_missing_customer"),
-        _count_rows(lines.filter(F.col("order_time").isNull()), "lines_missing_time"),
+        _line_field_checks(lines, names, recipes),
         _sum_of(repeats, F.col("n") - 1, "repeated_lines"),
         _count_rows(line_tokens.filter(F.col("topping_id").isNull()), "junk_list_tokens"),
         _count_rows(line_ids.unionByName(recipe_ids).join(topping_ids, "topping_id", "left_anti"),
