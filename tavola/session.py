@@ -9,6 +9,9 @@ stream state go under the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import functools
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +40,22 @@ def build_session(app_name: str = "tavola", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; falls back to the session's warehouse
-    folder, which a cluster also keeps on shared storage.
+    Read from ``spark.checkpoint.dir``.  Where that is unset, a session that
+    runs on one machine gets a temporary folder of its own; on a cluster it is
+    an error, because executors do not share local folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    master = spark.conf.get("spark.master", "")
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tavola-")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
