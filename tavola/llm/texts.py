@@ -7,6 +7,8 @@ form feed and carriage return; ``bytes.split()`` cuts at exactly these.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from tavola.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 GAP_CHARACTERS = " \t\n\x0b\x0c\r"
 
 
@@ -28,11 +31,16 @@ def saved(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor instead of
-    computing ``df`` again.
+    computing ``df`` again, and the shuffle files behind it are removed at once.
     """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def id_fold(column: str, folds: int) -> Column:
@@ -74,3 +82,13 @@ def sums_per_row(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     if len(full):
         sums[full] = np.add.reduceat(values, starts[full], axis=0, dtype=np.float64)
     return sums
+
+
+def prime_from(least: int) -> int:
+    """The first prime number from ``least``: ids modulo it fill all parts whatever their pattern."""
+    return next(p for p in count(max(2, least)) if all(p % d for d in range(2, isqrt(p) + 1)))
+
+
+def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The numbers that the binary values of a column hold, one value after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
