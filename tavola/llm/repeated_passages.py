@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm.texts import byte_view, read_table, runs_of
+from tavola.llm.texts import byte_view, joined, prime_from, read_table, runs_of
 from tavola.llm.word_hashes import hash_runs, hash_words
 
 SEED_WORDS = 7
@@ -99,29 +99,50 @@ def sent_windows(texts: pa.Array, ids: np.ndarray, window: int, buckets: int) ->
                    "places": places[own][starts].astype(np.uint32).tobytes(), "settled": False}
 
 
-def repeats_in_bucket(rows: pa.Table, window: int) -> pa.Table:
-    """The repeated stretches of words per document: windows whose first document is another one."""
-    def joined(column: str, kind: str, settled: bool) -> np.ndarray:
-        chosen = rows.filter(pc.equal(rows["settled"], settled))
-        return np.frombuffer(b"".join(chosen[column].to_pylist()), kind)
+def repeats_in_bucket(rows: pa.Table, window: int, parts: int) -> pa.Table:
+    """The repeated stretches of words: windows whose first document is another one.
 
-    docs, places, lengths = (joined(c, k, True).astype(np.int64) for c, k in (("docs", "<i8"), ("places", "<u4"), ("lengths", "<u4")))
-    many = joined("lengths", "<u1", False).astype(np.int64)
+    One row for each part of the documents, a document's part being its id modulo ``parts``.
+    """
+    settled, rows = rows.filter(rows["settled"]), rows.filter(pc.invert(rows["settled"]))
+    docs, places, lengths = (joined(settled[c], k).astype(np.int64) for c, k in (("docs", "<i8"), ("places", "<u4"), ("lengths", "<u4")))
+    many = joined(rows["lengths"], "<u1").astype(np.int64)
     if len(many):
-        own = np.repeat(joined("docs", "<i8", False), many)
+        own = np.repeat(joined(rows["docs"], "<i8"), many)
         steps = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        at = np.repeat(joined("places", "<u4", False).astype(np.int64), many) + steps
-        keys = joint_key(np.repeat(joined("anchors", "<u8", False), many), joined("windows", "<u4", False))
+        at = np.repeat(joined(rows["places"], "<u4").astype(np.int64), many) + steps
+        keys = joint_key(np.repeat(joined(rows["anchors"], "<u8"), many), joined(rows["windows"], "<u4"))
         repeated = np.flatnonzero(own > first_in_group(keys, own))
         starts, found = _runs(at[repeated], own[repeated])
         docs = np.concatenate([docs, own[repeated][starts]])
         places, lengths = np.concatenate([places, at[repeated][starts]]), np.concatenate([lengths, found])
+    order = np.argsort(docs % parts, kind="stable")
+    found = {"docs": docs[order], "firsts": places[order], "ends": (places + lengths + window - 1)[order]}
+    numbers, edges = np.unique(docs[order] % parts, return_index=True)
+    spans = list(zip(edges, np.append(edges[1:], len(docs))))
+    return pa.table({"part": pa.array(numbers, pa.int64()),
+                     **{name: pa.array([column[a:b].tobytes() for a, b in spans], pa.binary()) for name, column in found.items()}})
+
+
+def words_left(documents: pa.Table, repeats: pa.Table) -> pa.Table:
+    """Each document of a part without its repeated stretches."""
+    docs, firsts, ends = (joined(repeats[c], "<i8") for c in ("docs", "firsts", "ends"))
     order = np.argsort(docs, kind="stable")
-    stretches = np.stack([places, places + lengths + window - 1], axis=1)[order].astype("<u4")
-    ids, firsts = np.unique(docs[order], return_index=True)
-    ends = np.append(firsts[1:], len(docs))
-    return pa.table({"repeat_id": pa.array(ids, pa.int64()),
-                     "stretches": pa.array([stretches[a:b].tobytes() for a, b in zip(firsts, ends)], pa.binary())})
+    docs, firsts, ends = docs[order], firsts[order], ends[order]
+    out = []
+    for doc_id, text in zip(documents["doc_id"], documents["text"]):
+        words, own = (text.as_py() or "").encode().split(), slice(0, 0)
+        if doc_id.is_valid and text.is_valid:
+            own = slice(*np.searchsorted(docs, [doc_id.as_py(), doc_id.as_py() + 1]))
+        if own.stop == own.start:
+            out.append((len(words), 0, b" ".join(words).decode()))
+            continue
+        edges = np.bincount(firsts[own], minlength=len(words) + 1) - np.bincount(ends[own], minlength=len(words) + 1)
+        left = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
+        out.append((len(words), len(words) - len(left), b" ".join([words[k] for k in left]).decode()))
+    counts, removed, kept = zip(*out) if out else ((), (), ())
+    return pa.table({"doc_id": documents["doc_id"], "n_words": pa.array(counts, pa.int64()),
+                     "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
 
 def without_repeats(docs: DataFrame, window: int = 13, bucket_characters: int = 24_000_000) -> DataFrame:
@@ -144,29 +165,12 @@ def without_repeats(docs: DataFrame, window: int = 13, bucket_characters: int =
                         ("bucket", pa.int32()), *((c, pa.binary()) for c in ("anchors", "lengths", "windows", "docs", "places")),
                         ("settled", pa.bool_())]))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, parts in zip(batch["text"], batch["parts"]):
-                words = (text.as_py() or "").encode().split()
-                gone = np.zeros(len(words) + 1, np.int64)
-                for part in parts.as_py() or []:
-                    ends = np.frombuffer(part, "<u4").reshape(-1, 2)
-                    np.add.at(gone, ends[:, 0], 1)
-                    np.add.at(gone, ends[:, 1], -1)
-                gone = np.cumsum(gone[:-1]) > 0
-                removed = int(gone.sum())
-                left = [words[k] for k in np.flatnonzero(~gone)] if removed else words
-                out.append((len(words), removed, b" ".join(left).decode()))
-            counts, removed, kept = zip(*out) if out else ([], [], [])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                                              pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
-
-    repeats = (named.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(
-        lambda rows: repeats_in_bucket(rows, window), "repeat_id long, stretches binary")
-        .groupBy("repeat_id").agg(F.collect_list("stretches").alias("parts")))
-    return docs.join(repeats, docs["doc_id"] == repeats["repeat_id"], "left").select("doc_id", "text", "parts").mapInArrow(
-        keep, "doc_id long, n_words long, n_removed long, kept string")
+    parts = prime_from(buckets)
+    repeats = named.mapInArrow(send, SENT).groupBy("bucket").applyInArrow(
+        lambda rows: repeats_in_bucket(rows, window, parts), "part long, docs binary, firsts binary, ends binary")
+    dealt = docs.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)))
+    return dealt.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(
+        words_left, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
