@@ -31,6 +31,7 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 PIECE_BYTES = 1 << 22
 HASH_BYTES = 1 << 20
 LARGEST_DISCOUNTED = 5
+WORD_BYTES, PAIR_BYTES = 6, 6
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +54,21 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed(first * np.uint64(BASE) + second)
 
 
+def packed(keys: np.ndarray, width: int) -> bytes:
+    """The upper ``width`` bytes of every key.
+
+    Buckets do not grow with the corpus, so within one these tell keys apart: an
+    unknown pair is taken for a known one less than once in a hundred million times.
+    """
+    return (keys >> np.uint64(64 - 8 * width)).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpacked(keys: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(keys) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(keys, np.uint8).reshape(-1, width)
+    return out.view(np.uint64)[:, 0]
+
+
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts keys by bucket and value, and where each bucket starts in it."""
     bucket = keys.view(np.int64) % buckets
@@ -137,20 +153,19 @@ def learn_ngrams(texts: DataFrame, buckets: int, least_count: int = 2) -> tuple[
              .join(words.select(F.col("word").alias("second"), F.col("n").alias("word_n")), "second")
              .join(words.select(F.col("word").alias("first"), F.col("n").alias("first_n")), "first")
              .select("first", "second", (keeps * F.col("n") / F.col("first_n")).alias("share"), alone.alias("alone")))
-    pairs = saved(pairs, "ngram-pairs")
     # What is left when nothing was discounted is rounding; a word always leaves something to unseen followers.
     backoff = pairs.groupBy("first").agg(
         F.log10(F.greatest(1 - F.sum("share"), F.lit(1e-9)) / (1 - F.sum("alone"))).alias("backoff"))
     word_table = words.join(backoff, words["word"] == backoff["first"], "left").select(
         F.col("word").alias("key"), "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff"))
-    gains = pairs.join(backoff, "first").select("first", "second", (F.log10("share") - F.log10("alone") - F.col("backoff")).alias("gain"))
+    gains = pairs.join(backoff, "first").select("first", "second", (F.log10("share") - F.log10("alone") - F.col("backoff")).cast("float").alias("gain"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = pair_keys(*(batch[c].to_numpy().view(np.uint64) for c in ("first", "second")))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["gain"]], ["key", "gain"])
 
-    return (saved(word_table, "ngram-words"), saved(gains.mapInArrow(keyed, "key long, gain double"), "ngram-gains"), total, distinct)
+    return (saved(word_table, "ngram-words"), saved(gains.mapInArrow(keyed, "key long, gain float"), "ngram-gains"), total, distinct)
 
 
 def asked_keys(texts: pa.ChunkedArray, buckets: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -189,37 +204,45 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, part_characters: int = 8
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts, buckets = prime_from(size // part_characters), max(1, size // (2 * part_characters))
     words, pairs, total, distinct = learn_ngrams(learn_from.select("text"), buckets)
-    table = words.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "n", "backoff", F.lit(None).cast("double").alias("gain")).union(
+    table = words.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "n", "backoff", F.lit(None).cast("float").alias("gain")).union(
         pairs.select(F.pmod("key", F.lit(buckets)), "key", F.lit(None).cast("long"), F.lit(None).cast("double"), "gain"))
     dealt = docs.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)))
 
     def ask(part: pa.Table) -> pa.Table:
         words, pairs = asked_keys(part["text"], buckets)
         return pa.table({"bucket": np.arange(buckets, dtype=np.int64), "part": np.full(buckets, part["part"][0].as_py(), np.int64),
-                         "words": pa.array([w.tobytes() for w in words], pa.binary()),
-                         "pairs": pa.array([p.tobytes() for p in pairs], pa.binary())})
+                         "words": pa.array([packed(w, WORD_BYTES) for w in words], pa.binary()),
+                         "pairs": pa.array([packed(p, PAIR_BYTES) for p in pairs], pa.binary())})
 
     def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
         of_words = pc.is_valid(entries["n"])
         tables = []
-        for rows, columns in ((entries.filter(of_words), ("n", "backoff")), (entries.filter(pc.invert(of_words)), ("gain",))):
-            keys = rows["key"].to_numpy().view(np.uint64)
+        for rows, width, columns in ((entries.filter(of_words), WORD_BYTES, ("n", "backoff")),
+                                     (entries.filter(pc.invert(of_words)), PAIR_BYTES, ("gain",))):
+            keys = rows["key"].to_numpy().view(np.uint64) >> np.uint64(64 - 8 * width)
             order = np.argsort(keys)
             tables.append([keys[order], *(rows[c].to_numpy()[order] for c in columns)])
         found = {"n": [], "backoff": [], "gain": []}
         for word_keys, keys in zip(asked["words"], asked["pairs"]):
-            n, backoff = _look_up(np.frombuffer(word_keys.as_py(), "<u8"), *tables[0])
-            gain, = _look_up(np.frombuffer(keys.as_py(), "<u8"), *tables[1])
+            n, backoff = _look_up(unpacked(word_keys.as_py(), WORD_BYTES), *tables[0])
+            gain, = _look_up(unpacked(keys.as_py(), PAIR_BYTES), *tables[1])
             for name, values, kind in (("n", n, "<i8"), ("backoff", backoff, "<f4"), ("gain", gain, "<f4")):
-                found[name].append(values.astype(kind).tobytes())
+                # All first bytes, then all second ones: most counts are small, so long runs of zeros compress well.
+                own = values.astype(kind)
+                found[name].append(own.view(np.uint8).reshape(-1, own.itemsize).T.tobytes())
         return pa.table({"bucket": asked["bucket"], "part": asked["part"], **{k: pa.array(v, pa.binary()) for k, v in found.items()}})
 
     def score(part: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("bucket")
         words, pairs = (np.concatenate(k) for k in asked_keys(part["text"], buckets))
         word_order, pair_order = np.argsort(words), np.argsort(pairs)
-        n, backoff, gain = (joined(answers[c], k)[o] for c, k, o in
-                            (("n", "<i8", word_order), ("backoff", "<f4", word_order), ("gain", "<f4", pair_order)))
+
+        def answered(column: str, kind: str) -> np.ndarray:
+            planes = (np.frombuffer(v.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1) for v in answers[column])
+            return np.concatenate([np.ascontiguousarray(p.T).view(kind)[:, 0] for p in planes])
+
+        n, backoff = answered("n", "<i8")[word_order], answered("backoff", "<f4")[word_order]
+        gain = answered("gain", "<f4")[pair_order]
         words, pairs, texts, rows = words[word_order], pairs[pair_order], part["text"].combine_chunks(), []
         for low, high in runs_of(byte_view(texts)[1], PIECE_BYTES):
             tokens, offsets = token_hashes(texts[low:high])
