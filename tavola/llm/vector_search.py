@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tavola.llm.texts import read_table, saved
 
-HASHES, STEP, TABLES, PROBES, HASH_SEED = 6, 0.25, 8, 24, 11
+HASHES, STEP, TABLES, PROBES, HASH_SEED = 6, 2.0, 8, 32, 11
 MOVES = np.array(list(product((-1, 0, 1), repeat=HASHES)))
 
 
@@ -39,7 +39,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 def _buckets(points: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
     """The step of every hash of a table, and how far into the step each point lies."""
     random = np.random.default_rng([HASH_SEED, table])
-    lines = random.standard_normal((points.shape[1], HASHES)) / np.sqrt(points.shape[1])
+    lines = random.standard_normal((points.shape[1], HASHES))
     place = points @ lines / STEP + random.random(HASHES)
     steps = np.floor(place)
     return steps.astype(np.int64), place - steps
