@@ -138,21 +138,18 @@ def lines_of_fulfilled_orders(lines: DataFrame, runs: DataFrame, rule: str = "de
     return lines.join(fulfilled, "order_id", "left_semi")
 
 
-def explode_id_list(df: DataFrame, column: str, keys: tuple[str, ...] = ("order_id", "line_id"),
-                    max_items: int | None = None) -> DataFrame:
+def explode_id_list(df: DataFrame, column: str,
+                    keys: tuple[str, ...] = ("order_id", "line_id")) -> DataFrame:
     """One row per token of a comma-separated id list: ``*keys, pos, topping_id``.
 
     Empty lists are filtered out, the rest exploded into trimmed tokens and
     each token read as an id; no per-row array function is involved.
 
     ``pos`` is 1-based; ``topping_id`` is NULL for junk tokens.  Empty lists give
-    no rows; repeats are kept.  ``max_items`` keeps only the first tokens when
-    given (no cap by default).
+    no rows; repeats are kept.
     """
     tokens = (df.filter(~is_empty_list(column))
               .select(*keys, F.posexplode(split_tokens(column)).alias("pos0", "token")))
-    if max_items is not None:
-        tokens = tokens.filter(F.col("pos0") < max_items)
     return tokens.select(*keys, (F.col("pos0") + 1).cast("int").alias("pos"),
                          token_id(F.col("token")).alias("topping_id"))
 

@@ -1,10 +1,8 @@
 """Approximate distinct counts for very large histories.
 
-Both use Spark's HyperLogLog sketches (``hll_sketch_agg``).  Each task keeps
-one fixed-size sketch per group, the sketches merge after the shuffle, and no
-group's values are ever gathered.  With ``lg_config_k = 16`` the relative
-standard error is about 0.4%, and small counts are kept exactly (the sketch
-stores distinct hashes until it fills).
+Each task keeps one sketch of bounded size per group, the sketches merge after the
+shuffle, and no group's values are ever gathered.  With ``lg_config_k = 16`` the
+relative standard error is about 0.4%.
 """
 
 from __future__ import annotations
@@ -22,8 +20,13 @@ def _estimate(column: str, lg_config_k: int) -> F.Column:
 
 
 def approx_unique_orders(lines: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
-    """Estimated number of distinct order ids: ``unique_orders_estimate``."""
-    return lines.agg(_estimate("order_id", lg_config_k).alias("unique_orders_estimate"))
+    """Estimated number of distinct order ids: ``unique_orders_estimate``.
+
+    A theta sketch keeps the hashes themselves until it fills, so counts far
+    beyond a thousand are still exact.
+    """
+    sketch = F.theta_sketch_agg("order_id", lg_config_k)
+    return lines.agg(F.theta_sketch_estimate(sketch).cast("double").alias("unique_orders_estimate"))
 
 
 def approx_daily_guests(purchases: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:

@@ -186,7 +186,7 @@ def delivery_speed(runs: DataFrame, sort: bool = True) -> DataFrame:
         "runner_id", "order_id",
         exact_ratio(cents(F.col("distance_km")) * F.lit(60), F.col("duration_min"), 2, num_scale=2)
         .alias("speed"))
-    return result.orderBy("runner_id") if sort else result
+    return result.orderBy("runner_id", "order_id") if sort else result
 
 
 DELIVERY_SPEED_SQL = f"""
@@ -372,16 +372,17 @@ def courier_on_time_share(lines: DataFrame, runs: DataFrame, target_minutes: int
                           start: str | dt.date = SIGNUP_START, period_days: int = 7) -> DataFrame:
     """Per courier and seven-day period of the pickup date: delivered orders picked up on time.
 
-    An order is on time when the minutes from its earliest order time to its
-    pickup are at most ``target_minutes``; orders with no known order time are
+    An order is on time when it is picked up no later than ``target_minutes``
+    after its earliest order time, to the second; orders with no known order time are
     left out.  Output ``runner_id, week_number, timed_orders, on_time_orders,
     on_time_percent``.
     """
     waits = _order_waits(lines, runs).filter(F.col("wait").isNotNull())
     week = period_number(F.to_date("pickup_at"), start, period_days).alias("week_number")
+    on_time = F.col("pickup_at") <= F.col("first_time") + F.make_dt_interval(mins=F.lit(target_minutes))
     counted = waits.groupBy("runner_id", week).agg(
         F.count(F.lit(1)).cast("long").alias("timed_orders"),
-        F.count(F.when(F.col("wait") <= target_minutes, 1)).cast("long").alias("on_time_orders"))
+        F.count(F.when(on_time, 1)).cast("long").alias("on_time_orders"))
     return counted.withColumn(
         "on_time_percent",
         exact_ratio(F.col("on_time_orders") * F.lit(100), F.col("timed_orders"), 2))
@@ -390,10 +391,10 @@ def courier_on_time_share(lines: DataFrame, runs: DataFrame, target_minutes: int
 COURIER_ON_TIME_SHARE_SQL = f"""
 WITH {q.RUNS_CTE}, {q.DELIVERED_LINES_CTE},
 o AS (SELECT order_id, runner_id, any_value(pickup_at) AS p,
-             date_sub('minute', min(order_time), any_value(pickup_at)) AS wait
+             any_value(pickup_at) - min(order_time) AS wait
       FROM dl GROUP BY order_id, runner_id),
 c AS (SELECT runner_id, {q.week('CAST(p AS DATE)')} AS week_number, count(*) AS n,
-             count(*) FILTER (WHERE wait <= 30) AS k
+             count(*) FILTER (WHERE wait <= INTERVAL 30 MINUTE) AS k
       FROM o WHERE wait IS NOT NULL GROUP BY 1, 2)
 SELECT runner_id, week_number, CAST(n AS BIGINT) AS timed_orders, CAST(k AS BIGINT) AS on_time_orders,
        {q.ratio('k * 100', 'n', 2)} AS on_time_percent

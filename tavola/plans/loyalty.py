@@ -377,33 +377,30 @@ LEFT JOIN members b ON p.customer_id = b.customer_id
 def member_purchase_ranking(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """:func:`purchases_with_membership` rows plus the dense rank of each member-era date.
 
-    The rank is computed over the distinct (guest, date) pairs of 'Y' rows, at
-    most one row per day per guest, and joined back on (guest, date); 'N' rows
+    Purchases are reduced to distinct (guest, date) pairs before they meet the
+    members, so the rank sees at most one row per day per guest; it is joined back on (guest, date); 'N' rows
     get NULL.
     """
+    on_menu = purchases.join(menu.select("product_id"), "product_id", "left_semi")
+    days = on_menu.select("customer_id", "order_date").distinct()
+    ranked = (days.join(members, "customer_id").where(F.col("join_date") <= F.col("order_date"))
+              .select("customer_id", "order_date", F.lit("Y").alias("member_status"), F.dense_rank().over(
+                  Window.partitionBy("customer_id").orderBy("order_date")).cast("int").alias("ranking")))
     rows = _with_membership(purchases, menu, members)
-    member_days = (rows.filter(F.col("member_status") == "Y")
-                   .select("customer_id", "order_date").distinct())
-    ranked = member_days.withColumn(
-        "ranking",
-        F.dense_rank().over(Window.partitionBy("customer_id").orderBy("order_date")).cast("int"))
-    ranked = ranked.withColumn("member_status", F.lit("Y"))
     return (rows.join(ranked, ["customer_id", "order_date", "member_status"], "left")
             .select("customer_id", "order_date", "product_name", "price", "member_status", "ranking"))
 
 
 MEMBER_PURCHASE_RANKING_SQL = """
-WITH rows AS (
-  SELECT p.customer_id, p.order_date, m.product_name, m.price,
-         CASE WHEN b.join_date IS NOT NULL AND b.join_date <= p.order_date THEN 'Y' ELSE 'N' END
-           AS member_status
-  FROM purchases p
-  JOIN menu m ON p.product_id = m.product_id
-  LEFT JOIN members b ON p.customer_id = b.customer_id)
-SELECT *, CASE WHEN member_status = 'Y'
-               THEN CAST(dense_rank() OVER (PARTITION BY customer_id, member_status
-                                            ORDER BY order_date) AS INTEGER) END AS ranking
-FROM rows
+WITH era AS (
+  SELECT DISTINCT customer_id, order_date FROM purchases JOIN members USING (customer_id)
+  WHERE order_date >= join_date AND product_id IN (SELECT product_id FROM menu))
+SELECT p.customer_id, p.order_date, product_name, price,
+       CASE WHEN e.customer_id IS NULL THEN 'N' ELSE 'Y' END AS member_status,
+       CASE WHEN e.customer_id IS NOT NULL THEN CAST((
+         SELECT count(*) FROM era d WHERE d.customer_id = p.customer_id AND d.order_date <= p.order_date) AS INTEGER) END AS ranking
+FROM purchases p JOIN menu USING (product_id)
+LEFT JOIN era e ON e.customer_id = p.customer_id AND e.order_date = p.order_date
 """
 
 
@@ -596,10 +593,12 @@ member_cohort_activity_job = job_of(member_cohort_activity, "purchases", "menu",
 
 
 def guest_repeat_rate(purchases: DataFrame, windows: Sequence[int] = (30, 90)) -> DataFrame:
-    """Per month of first purchase: guests, and how many bought again within 30 and 90 days.
+    """Per month of first purchase: guests, and the share that bought again within 30 and 90 days.
 
-    Output ``cohort_month, guests, returned_30, returned_90, repeat_30_percent,
-    repeat_90_percent``; a return is a purchase on a later day, products known
+    Output ``cohort_month, guests`` and, for each window, ``observed_n`` (guests
+    whose ``n`` days were over by the last purchase date of the table),
+    ``returned_n`` and ``repeat_n_percent`` of these; the share is NULL where no
+    guest's days are over.  A return is a purchase on a later day, products known
     or not.  Purchases are reduced to distinct (guest, day) pairs first, so the
     join of a guest's days with its first day sees at most one row per day.
     """
@@ -609,33 +608,35 @@ def guest_repeat_rate(purchases: DataFrame, windows: Sequence[int] = (30, 90)) -
     nexts = (days.join(firsts, "customer_id", "inner")
              .filter(F.col("order_date") > F.col("first_date"))
              .groupBy("customer_id").agg(F.min("order_date").alias("next_date")))
-    guests = (firsts.join(nexts, "customer_id", "left")
+    last = purchases.agg(F.max("order_date").alias("last_date"))
+    guests = (firsts.join(nexts, "customer_id", "left").join(F.broadcast(last))
               .select(F.trunc("first_date", "month").alias("cohort_month"),
-                      F.datediff("next_date", "first_date").alias("gap")))
-    counts = [F.count(F.when(F.col("gap") <= days_, 1)).cast("long").alias(f"returned_{days_}")
-              for days_ in windows]
-    per_cohort = guests.groupBy("cohort_month").agg(
-        F.count(F.lit(1)).cast("long").alias("guests"), *counts)
-    shares = [exact_ratio(F.col(f"returned_{d}") * F.lit(100), F.col("guests"), 2)
-              .alias(f"repeat_{d}_percent") for d in windows]
-    return per_cohort.select("cohort_month", "guests", *[f"returned_{d}" for d in windows], *shares)
+                      F.datediff("next_date", "first_date").alias("gap"),
+                      F.datediff("last_date", "first_date").alias("age")))
+    counts = [F.count(F.when(test, 1)).cast("long").alias(name) for n in windows for name, test in (
+        (f"observed_{n}", F.col("age") >= n), (f"returned_{n}", (F.col("age") >= n) & (F.col("gap") <= n)))]
+    per_cohort = guests.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("long").alias("guests"), *counts)
+    shares = {n: F.when(F.col(f"observed_{n}") > 0, exact_ratio(
+        F.col(f"returned_{n}") * F.lit(100), F.greatest(F.col(f"observed_{n}"), F.lit(1)), 2)) for n in windows}
+    return per_cohort.select("cohort_month", "guests", *[c for n in windows for c in (
+        F.col(f"observed_{n}"), F.col(f"returned_{n}"), shares[n].alias(f"repeat_{n}_percent"))])
 
 
 GUEST_REPEAT_RATE_SQL = f"""
-WITH days AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE order_date IS NOT NULL),
-firsts AS (SELECT customer_id, min(order_date) AS first_date FROM days GROUP BY customer_id),
-nexts AS (SELECT d.customer_id, min(d.order_date) AS next_date FROM days d
-          JOIN firsts f ON d.customer_id = f.customer_id WHERE d.order_date > f.first_date
-          GROUP BY d.customer_id),
-g AS (SELECT CAST(date_trunc('month', f.first_date) AS DATE) AS cohort_month,
-             n.next_date - f.first_date AS gap
-      FROM firsts f LEFT JOIN nexts n ON f.customer_id = n.customer_id),
-c AS (SELECT cohort_month, count(*) AS guests, count(*) FILTER (WHERE gap <= 30) AS r30,
-             count(*) FILTER (WHERE gap <= 90) AS r90 FROM g GROUP BY cohort_month)
-SELECT cohort_month, CAST(guests AS BIGINT) AS guests, CAST(r30 AS BIGINT) AS returned_30,
-       CAST(r90 AS BIGINT) AS returned_90,
-       {q.ratio('r30 * 100', 'guests', 2)} AS repeat_30_percent,
-       {q.ratio('r90 * 100', 'guests', 2)} AS repeat_90_percent
+WITH firsts AS (SELECT customer_id, min(order_date) AS first_date, (SELECT max(order_date) FROM purchases) - min(order_date) AS age
+                FROM purchases WHERE order_date IS NOT NULL GROUP BY customer_id),
+g AS (SELECT CAST(date_trunc('month', first_date) AS DATE) AS cohort_month, age,
+             (SELECT min(order_date) FROM purchases p
+              WHERE p.customer_id = f.customer_id AND p.order_date > f.first_date) - first_date AS gap FROM firsts f),
+c AS (SELECT cohort_month, count(*) AS guests,
+             count(*) FILTER (WHERE age >= 30) AS o30, count(*) FILTER (WHERE age >= 30 AND gap <= 30) AS r30,
+             count(*) FILTER (WHERE age >= 90) AS o90, count(*) FILTER (WHERE age >= 90 AND gap <= 90) AS r90
+      FROM g GROUP BY cohort_month)
+SELECT cohort_month, CAST(guests AS BIGINT) AS guests,
+       CAST(o30 AS BIGINT) AS observed_30, CAST(r30 AS BIGINT) AS returned_30,
+       CASE WHEN o30 > 0 THEN {q.ratio('r30 * 100', 'greatest(o30, 1)', 2)} END AS repeat_30_percent,
+       CAST(o90 AS BIGINT) AS observed_90, CAST(r90 AS BIGINT) AS returned_90,
+       CASE WHEN o90 > 0 THEN {q.ratio('r90 * 100', 'greatest(o90, 1)', 2)} END AS repeat_90_percent
 FROM c
 """
 

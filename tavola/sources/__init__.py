@@ -1,7 +1,7 @@
 """Reading the nine source tables with declared schemas."""
 
 from tavola.sources.tables import (
-    DINER_TABLES,
+    RESTAURANT_TABLES,
     PIZZA_TABLES,
     SCHEMAS,
     TABLE_NAMES,
@@ -13,6 +13,6 @@ from tavola.sources.tables import (
 )
 
 __all__ = [
-    "DINER_TABLES", "PIZZA_TABLES", "SCHEMAS", "TABLE_NAMES", "MissingColumnError",
+    "RESTAURANT_TABLES", "PIZZA_TABLES", "SCHEMAS", "TABLE_NAMES", "MissingColumnError",
     "Tables", "load_order_tables", "load_tables", "read_table",
 ]

@@ -66,18 +66,12 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
-DINER_TABLES: tuple[str, ...] = ("purchases", "menu", "members")
+RESTAURANT_TABLES: tuple[str, ...] = ("purchases", "menu", "members")
 PIZZA_TABLES: tuple[str, ...] = (
     "customer_orders", "runner_orders", "runners",
     "pizza_names", "pizza_recipes", "pizza_toppings",
 )
 
-# Fixed-size lookup tables.  They are broadcast to every task, but only after a
-# row count shows they are within DIMENSION_MAX_ROWS; a larger one is joined by
-# shuffle like any other table.
-DIMENSION_TABLES: tuple[str, ...] = ("menu", "pizza_names", "pizza_recipes", "pizza_toppings")
-DIMENSION_MAX_ROWS = 200_000
-
 _INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
 
 
@@ -125,18 +119,6 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
     return df.select(*columns)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast joins only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unmarked and Spark joins it by shuffle (or broadcasts it anyway
-    when its own size statistics allow).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -159,10 +141,7 @@ class Tables(Mapping):
         if name not in self._names:
             raise KeyError(name)
         if name not in self._frames:
-            frame = read_table(self.spark, self.folder, name)
-            if name in DIMENSION_TABLES:
-                frame = bounded_broadcast(frame, DIMENSION_MAX_ROWS)
-            self._frames[name] = frame
+            self._frames[name] = read_table(self.spark, self.folder, name)
         return self._frames[name]
 
     def __iter__(self):

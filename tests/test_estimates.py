@@ -97,3 +97,11 @@ def test_fit_needs_two_distances(spark):
        "cancellation string")
     rows = delivery.delivery_minutes_fit(runs).collect()
     assert [(r.runner_id, r.n, r.slope, r.r2) for r in rows] == [(2, 2, 0.0, None)]
+
+
+def test_small_order_counts_are_exact(spark):
+    # Made-up order ids: 2,000 sets of 999 distinct values, all sketched in one query.
+    from tavola.plans.approx import LG_CONFIG_K
+    ids = spark.range(2000 * 999).select((F.col("id") % 2000).alias("part"), "id")
+    sizes = ids.groupBy("part").agg(F.theta_sketch_estimate(F.theta_sketch_agg("id", LG_CONFIG_K)).alias("n"))
+    assert sizes.where("n != 999").count() == 0

@@ -52,16 +52,3 @@ def test_filter_reaches_the_scan(t):
 def test_dimensions_are_broadcast(t):
     text = plan(ingredients.most_common_extra(t["customer_orders"], t["pizza_toppings"]))
     assert "BroadcastHashJoin" in text
-
-
-def test_broadcast_only_within_the_row_bound(spark, data_dir):
-    from tavola.sources.tables import bounded_broadcast, read_table
-
-    menu = read_table(spark, f"{data_dir}/sf0.001", "menu")
-    rows = menu.count()
-
-    def hinted(frame):
-        return "broadcast" in frame._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(bounded_broadcast(menu, rows))
-    assert not hinted(bounded_broadcast(menu, rows - 1))
