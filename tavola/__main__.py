@@ -21,6 +21,13 @@ GROUPS = {
     "delivery": jobs.run_delivery_analysis,
     "ingredients": jobs.run_ingredient_analysis,
     "pricing": jobs.run_pricing_analysis,
+    "clean-order-lines": jobs.write_clean_order_lines,
+    "clean-deliveries": jobs.write_clean_deliveries,
+    "quarantine-order-lines": jobs.write_order_line_quarantine,
+    "check-references": jobs.write_check_order_references,
+    "guest-profiles": jobs.write_guest_loyalty_profile,
+    "receipts": jobs.write_order_receipts,
+    "purchases": jobs.write_purchases_with_membership,
 }
 
 

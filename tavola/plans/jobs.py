@@ -2,26 +2,33 @@
 
 Each job validates the tables it reads before computing anything, writes each
 result to its own folder under the output folder, and reports the rows
-written.  Writes go through Spark's commit protocol in overwrite mode: a result
-folder holds either the previous complete answer or the new complete answer,
-never a partial or doubled one, and a rerun after a stop simply replaces each
-result whole.  Results are computed from the source tables with no cached
+written.  A new answer is written beside the previous one and published once it is
+complete: readers (:func:`read_result`) see one or the other, never a partial
+or doubled one, and a rerun replaces it whole.  Without an output folder, the
+answers of a source folder always go to the same place in the shared folder.
+Results are computed from the source tables with no cached
 state, so a lost executor only costs the recomputation of its tasks.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.operators.cleaning import clean_deliveries, clean_order_lines, unreadable_delivery_values
 from tavola.plans import delivery, ingredients, loyalty, orders, pricing, quality
-from tavola.session import new_run_dir
+from tavola.session import source_dir
 from tavola.sources.tables import TABLE_NAMES, Tables, load_tables
 
+PUBLISHED_SCHEMA = "version string, published_at long, columns string"
+
 Result = tuple[str, Callable[..., DataFrame], tuple[str, ...]]
 
 LOYALTY_RESULTS: tuple[Result, ...] = (
@@ -130,12 +137,25 @@ RUN_ALL_ANALYSES_SQL = _run_sql(ALL_RESULTS)
 
 
 def write_result(df: DataFrame, path: str) -> int:
-    """Write ``df`` to ``path`` as Parquet, replacing any earlier answer; return its row count.
+    """Write ``df`` whole as the new answer at ``path`` and return its number of rows.
 
-    The count is read back from the committed files' footers.
+    The rows go to a folder of their own.  Only when they are complete does one
+    small row under ``<path>/published`` make them the answer, so a write that
+    stops half-way leaves the previous answer as it was.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/{version}")
+    count = spark.read.schema(df.schema).parquet(f"{path}/{version}").count()
+    (spark.createDataFrame([(version, time.time_ns(), df.schema.json())], PUBLISHED_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(f"{path}/published"))
+    return count
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The answer last published at ``path``."""
+    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{path}/published")
+    last = published.orderBy(F.desc("published_at")).first()
+    return spark.read.schema(T.StructType.fromJson(json.loads(last["columns"]))).parquet(f"{path}/{last['version']}")
 
 
 def _tables_needed(results: Sequence[Result]) -> tuple[str, ...]:
@@ -165,7 +185,7 @@ def run_results(spark: SparkSession, tables: Tables, results: Sequence[Result],
 
 def _run_group(spark: SparkSession, folder: str, results: Sequence[Result], purpose: str,
                output_dir: str | None) -> DataFrame:
-    output_dir = output_dir or new_run_dir(spark, purpose)
+    output_dir = output_dir or source_dir(spark, purpose, folder)
     tables = load_tables(spark, folder, _tables_needed(results))
     return run_results(spark, tables, results, output_dir)
 
@@ -202,11 +222,11 @@ def run_all_analyses(spark: SparkSession, folder: str, output_dir: str | None =
     Writes each result to ``<output_dir>/<result>`` and the row counts to
     ``<output_dir>/run_summary``; returns the summary (46 rows).
     """
-    output_dir = output_dir or new_run_dir(spark, "all")
+    output_dir = output_dir or source_dir(spark, "all", folder)
     tables = load_tables(spark, folder)
     summary = run_results(spark, tables, ALL_RESULTS, output_dir)
-    summary.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/run_summary")
-    return spark.read.parquet(f"{output_dir}/run_summary")
+    write_result(summary.coalesce(1), f"{output_dir}/run_summary")
+    return read_result(spark, f"{output_dir}/run_summary")
 
 
 # ---------------------------------------------------------------- single-step writers
@@ -282,6 +302,31 @@ def write_purchases_with_membership(spark: SparkSession, folder: str, output_dir
                              write_result(rows, f"{output_dir}/purchases_with_membership"))])
 
 
+def _written(writer: Callable[[SparkSession, str, str], DataFrame], table: str,
+             *order: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A ``(spark, folder)`` job that writes its tables and returns the rows of ``table`` as read back."""
+
+    def job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+        output_dir = output_dir or source_dir(spark, "tables", folder)
+        writer(spark, folder, output_dir)
+        rows = read_result(spark, f"{output_dir}/{table}")
+        return rows.orderBy(*order) if order else rows
+
+    job.__name__ = job.__qualname__ = f"{table}_job"
+    job.__doc__ = writer.__doc__
+    return job
+
+
+clean_order_lines_job = _written(write_clean_order_lines, "clean_order_lines")
+clean_deliveries_job = _written(write_clean_deliveries, "clean_deliveries")
+quarantine_bad_order_lines_job = _written(write_order_line_quarantine, "order_lines_quarantine")
+check_order_references_job = _written(write_check_order_references, "check_order_references")
+guest_loyalty_profile_job = _written(write_guest_loyalty_profile, "guest_loyalty_profile")
+order_receipts_job = _written(write_order_receipts, "order_receipts")
+purchases_with_membership_job = _written(write_purchases_with_membership, "purchases_with_membership",
+                                         "customer_id", "order_date")
+
+
 def _summary(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, SUMMARY_SCHEMA)
 

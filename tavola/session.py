@@ -13,6 +13,7 @@ import functools
 import re
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,8 @@ def _local_folder() -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under :func:`shared_dir` for one run."""
     return f"{shared_dir(spark)}/tavola-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def source_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under :func:`shared_dir` that belongs to one job over one source folder, the same in every run."""
+    return f"{shared_dir(spark)}/tavola-{purpose}-{zlib.crc32(source.rstrip('/').encode()):08x}"

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tavola.functions.lists import valid_ids
 from tavola.operators.cleaning import delivery_flags
-from tavola.session import new_run_dir
+from tavola.session import source_dir
 from tavola.sources.tables import SCHEMAS, conform, load_tables
 
 
@@ -112,9 +112,8 @@ def _read_totals(spark: SparkSession, output_path: str, schema: T.StructType) ->
         raise
 
 
-def _run_to_end(spark: SparkSession, totals: DataFrame, schema: T.StructType, purpose: str,
+def _run_to_end(spark: SparkSession, totals: DataFrame, schema: T.StructType, run_dir: str,
                 output_dir: str | None, checkpoint_dir: str | None) -> DataFrame:
-    run_dir = None if output_dir and checkpoint_dir else new_run_dir(spark, purpose)
     output_path = output_dir or f"{run_dir}/output"
     checkpoint_path = checkpoint_dir or f"{run_dir}/checkpoint"
     query = start_totals(totals, output_path, checkpoint_path, available_now=True)
@@ -139,7 +138,7 @@ def stream_extras_counts(spark: SparkSession, folder: str, output_dir: str | Non
     """Stream the order lines of ``folder`` into extras counts per topping; return the totals."""
     toppings = load_tables(spark, folder, ("pizza_toppings",))["pizza_toppings"]
     totals = extras_counts(read_stream(spark, folder, "customer_orders"), toppings)
-    return _run_to_end(spark, totals, EXTRAS_COUNTS_SCHEMA, "stream-extras", output_dir,
+    return _run_to_end(spark, totals, EXTRAS_COUNTS_SCHEMA, source_dir(spark, "stream-extras", folder), output_dir,
                        checkpoint_dir)
 
 
@@ -148,7 +147,7 @@ def stream_guest_spend(spark: SparkSession, folder: str, output_dir: str | None
     """Stream the purchases of ``folder`` into spend per guest; return the totals."""
     menu = load_tables(spark, folder, ("menu",))["menu"]
     totals = guest_spend(read_stream(spark, folder, "purchases"), menu)
-    return _run_to_end(spark, totals, GUEST_SPEND_SCHEMA, "stream-spend", output_dir,
+    return _run_to_end(spark, totals, GUEST_SPEND_SCHEMA, source_dir(spark, "stream-spend", folder), output_dir,
                        checkpoint_dir)
 
 
@@ -156,14 +155,14 @@ def stream_hourly_line_volume(spark: SparkSession, folder: str, output_dir: str
                               checkpoint_dir: str | None = None) -> DataFrame:
     """Stream the order lines of ``folder`` into line counts per clock hour; return the totals."""
     totals = hourly_line_volume(read_stream(spark, folder, "customer_orders"))
-    return _run_to_end(spark, totals, HOURLY_SCHEMA, "stream-hourly", output_dir, checkpoint_dir)
+    return _run_to_end(spark, totals, HOURLY_SCHEMA, source_dir(spark, "stream-hourly", folder), output_dir, checkpoint_dir)
 
 
 def stream_runner_deliveries(spark: SparkSession, folder: str, output_dir: str | None = None,
                              checkpoint_dir: str | None = None) -> DataFrame:
     """Stream the courier orders of ``folder`` into per-courier counts; return the totals."""
     totals = runner_deliveries(read_stream(spark, folder, "runner_orders"))
-    return _run_to_end(spark, totals, RUNNER_SCHEMA, "stream-runners", output_dir, checkpoint_dir)
+    return _run_to_end(spark, totals, RUNNER_SCHEMA, source_dir(spark, "stream-runners", folder), output_dir, checkpoint_dir)
 
 
 __all__ = [

@@ -15,7 +15,7 @@ def test_pricing_run_writes_each_answer_once(spark, data_dir, scratch_dir):
                      "revenue_with_extras_per_line": 1, "net_profit": 1}
     again = {r.result: r.row_count for r in jobs.run_pricing_analysis(spark, folder, out).collect()}
     assert again == first
-    assert spark.read.parquet(f"{out}/net_profit").count() == 1
+    assert jobs.read_result(spark, f"{out}/net_profit").count() == 1
 
 
 def test_group_sizes():
@@ -34,7 +34,7 @@ def test_single_step_writers(spark, data_dir, scratch_dir):
                   for r in jobs.write_clean_deliveries(spark, folder, out).collect()}
     runs = load_tables(spark, folder, ("runner_orders",))["runner_orders"]
     assert deliveries["clean_deliveries"] == runs.count()
-    bad = spark.read.parquet(f"{out}/unreadable_delivery_values")
+    bad = jobs.read_result(spark, f"{out}/unreadable_delivery_values")
     assert bad.columns == ["order_id", "column_name", "original_text"]
     assert set(r.column_name for r in bad.select("column_name").distinct().collect()) <= {
         "pickup_time", "distance", "duration"}
@@ -77,3 +77,29 @@ def test_narrow_integers_are_widened(spark, data_dir, scratch_dir):
     assert len(counts) == 9
     runs = load_tables(spark, folder, ("runner_orders",))["runner_orders"]
     assert dict(runs.dtypes)["runner_id"] == "bigint"
+
+
+def test_a_write_that_stops_keeps_the_previous_answer(spark, scratch_dir):
+    path = f"{scratch_dir}/answer"
+    jobs.write_result(spark.range(10), path)
+    with pytest.raises(Exception, match="made to stop"):
+        jobs.write_result(spark.range(100, numPartitions=4).select(
+            F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("made to stop")).cast("long")).alias("id")), path)
+    assert jobs.read_result(spark, path).count() == 10
+    jobs.write_result(spark.range(3), path)
+    assert jobs.read_result(spark, path).count() == 3
+
+
+@pytest.mark.parametrize("job, tables", [
+    (jobs.clean_order_lines_job, ["clean_order_lines"]),
+    (jobs.clean_deliveries_job, ["clean_deliveries", "unreadable_delivery_values"]),
+    (jobs.quarantine_bad_order_lines_job, ["order_lines_kept", "order_lines_quarantine"]),
+    (jobs.check_order_references_job, ["check_order_references"]),
+    (jobs.guest_loyalty_profile_job, ["guest_loyalty_profile"]),
+    (jobs.order_receipts_job, ["order_receipts"]),
+    (jobs.purchases_with_membership_job, ["purchases_with_membership"]),
+])
+def test_jobs_write_their_tables(spark, data_dir, scratch_dir, job, tables):
+    rows = job(spark, f"{data_dir}/sf0.001", scratch_dir)
+    sizes = {name: jobs.read_result(spark, f"{scratch_dir}/{name}").count() for name in tables}
+    assert rows.count() in sizes.values() and all(sizes.values())
