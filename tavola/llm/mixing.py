@@ -20,7 +20,7 @@ from pyspark.sql import Window
 
 from tavola.llm.texts import GAP_CHARACTERS, WORD, read_table, saved
 
-MOST_REPEATS = 3
+MOST_REPEATS, SEED = 3, 7
 
 
 def word_count(text: Column) -> Column:
@@ -62,14 +62,23 @@ def apportion(wanted: np.ndarray, blocks: int) -> np.ndarray:
     return given
 
 
-def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int = 7, block_words: int = 32,
+def shard_of(doc_id: Column, shards: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed + 1)), F.lit(shards))
+
+
+def place_of(doc_id: Column, seed: int) -> Column:
+    """What documents are ordered by on the tape of their source and shard."""
+    return F.xxhash64(doc_id, F.lit(seed))
+
+
+def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int = SEED, block_words: int = 32,
                 shard_words: int = 4_000_000) -> DataFrame:
     """How many words of every document the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Sources are numbered in
     order of their names, null last, and source ``k`` weighs ``weight_of(k)``.
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (the
-    source's), ``taken``, and where the mix cuts: it takes ``whole`` full
+    source's), ``taken``, its ``shard`` of ``shards``, and where the mix cuts: it takes ``whole`` full
     copies, and the words from ``first_start`` to ``first_end`` and from
     ``second_start`` to ``second_end`` once more (counted from zero, end not
     included).
@@ -87,8 +96,7 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int =
         [(r["source"], k, n, t) for k, (r, n, t) in enumerate(zip(sources, sizes, wanted))],
         "source string, source_number int, source_size long, target double")
 
-    place = F.xxhash64("doc_id", F.lit(seed))
-    dealt = (sized.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(shards)))
+    dealt = (sized.withColumn("shard", shard_of(F.col("doc_id"), shards, seed))
              .join(plan.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name"))
     cells = dealt.groupBy("shard", "source_number", "source_size", "target").agg(F.sum("size").alias("cell_size"))
 
@@ -100,7 +108,7 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int =
         return shard[["shard", "source_number", "cell_size", "tape"]]
 
     quotas = cells.groupBy("shard").applyInPandas(give_blocks, "shard long, source_number int, cell_size long, tape long")
-    order = Window.partitionBy("shard", "source_number").orderBy(place, "doc_id", "size")
+    order = Window.partitionBy("shard", "source_number").orderBy(place_of(F.col("doc_id"), seed), "doc_id", "size")
     placed = (dealt.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .join(quotas, ["shard", "source_number"]))
     # Positions on the cell's tape: [start, end) of the document, and the run [begin, stop) taken beyond full rounds.
@@ -118,7 +126,7 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int =
     taken = (F.col("whole") * F.col("size") + F.col("first_end") - F.col("first_start")
              + F.col("second_end") - F.col("second_start"))
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "whole",
-                         "first_start", "first_end", "second_start", "second_end")
+                         "first_start", "first_end", "second_start", "second_end", "shard", F.lit(shards).alias("shards"))
 
 
 def repeating_weights(number: int) -> float:
@@ -126,25 +134,46 @@ def repeating_weights(number: int) -> float:
     return (5.0, 2.0, 1.0)[number % 3]
 
 
-def mixed_documents(docs: DataFrame, weight_of: Callable[[int], float] = repeating_weights) -> DataFrame:
+def taken_stretches(plan: DataFrame, seed: int) -> DataFrame:
+    """What the mix takes of each shard's tape of a source, one short row per tape.
+
+    All documents are taken ``mix_whole`` times.  Those from ``mix_from`` to ``mix_to``, and those
+    up to ``mix_around``, are taken once more; all three are places with ids.
+    ``mix_cuts`` lists the stretches of words taken of the few documents that the ends of the run cut.
+    """
+    place = F.struct(place_of(F.col("doc_id"), seed).alias("place"), "doc_id")
+    length = {name: F.col(f"{name}_end") - F.col(f"{name}_start") for name in ("first", "second")}
+    cuts = [F.collect_list(F.when((n > 0) & (n < F.col("size")), F.struct(
+        "doc_id", F.col(f"{name}_start").alias("start"), n.alias("words")))) for name, n in length.items()]
+    first, second = (F.when(n == F.col("size"), place) for n in length.values())
+    return plan.where("taken > 0").groupBy(F.col("shard").alias("mix_shard"), F.col("source").alias("mix_source")).agg(
+        F.max("whole").cast("int").alias("mix_whole"), F.min(first).alias("mix_from"), F.max(first).alias("mix_to"),
+        F.max(second).alias("mix_around"), F.concat(*cuts).alias("mix_cuts"), F.max("shards").alias("mix_shards"))
+
+
+def mixed_documents(docs: DataFrame, weight_of: Callable[[int], float] = repeating_weights, seed: int = SEED) -> DataFrame:
     """The mix itself, with the columns of ``docs``: repeated documents come in several rows.
 
     A document that the mix cuts comes with the words taken and the white space
     between them.  Every ``doc_id`` is expected once; documents with a null id are left out.
+    Texts stay where they are: they meet one row per shard and source, not one per document.
     """
     gap = f"[{GAP_CHARACTERS}]"
-    plan = saved(mix_sources(docs, weight_of).where("taken > 0"), "mix").select(
-        F.col("doc_id").alias("mix_id"), F.explode(F.concat(
-            F.array_repeat(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")), F.col("whole").cast("int")),
-            F.array(F.struct(F.col("first_start").alias("start"), F.col("first_end").alias("end")),
-                    F.struct(F.col("second_start").alias("start"), F.col("second_end").alias("end"))))).alias("mix_part"),
-        F.col("size").alias("mix_size")).where("mix_part.end > mix_part.start")
+    plan = mix_sources(docs.where("doc_id is not null"), weight_of, seed)
+    tapes = saved(taken_stretches(plan, seed), "mix")
+    shards = tapes.agg(F.max("mix_shards")).first()[0] or 1
+    own = F.struct(place_of(docs["doc_id"], seed).alias("place"), docs["doc_id"])
+    again = [F.coalesce(held.cast("int"), F.lit(0)) for held in (own.between(F.col("mix_from"), F.col("mix_to")), own <= F.col("mix_around"))]
+    whole = F.struct(docs["doc_id"], F.lit(0).alias("start"), F.lit(None).cast("long").alias("words"))
+    parts = F.concat(F.array_repeat(whole, F.col("mix_whole") + again[0] + again[1]),
+                     F.filter("mix_cuts", lambda cut: cut["doc_id"] == docs["doc_id"]))
+    taken = docs.where(docs["text"].rlike(WORD)).join(tapes, (shard_of(docs["doc_id"], shards, seed) == F.col("mix_shard"))
+                                                      & docs["source"].eqNullSafe(F.col("mix_source")))
+    taken = taken.select(*[docs[c] for c in docs.columns], F.explode(parts).alias("mix_part"))
     pieces = F.split(F.regexp_replace(docs["text"], f"^{gap}+", ""), f"(?<={gap})(?!{gap})")
-    part, whole = F.col("mix_part"), F.col("mix_part.end") - F.col("mix_part.start") == F.col("mix_size")
-    text = F.when(whole, docs["text"]).otherwise(
-        F.array_join(F.slice(pieces, part["start"].cast("int") + 1, (part["end"] - part["start"]).cast("int")), ""))
-    return docs.join(plan, docs["doc_id"] == F.col("mix_id")).select(
-        [text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    start, words = F.col("mix_part.start").cast("int"), F.col("mix_part.words").cast("int")
+    text = F.when(words.isNull(), docs["text"]).otherwise(F.array_join(F.slice(pieces, start + 1, words), ""))
+    return taken.select([text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
