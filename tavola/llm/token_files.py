@@ -32,7 +32,7 @@ from tavola.llm.texts import read_table, runs_of, saved
 from tavola.session import new_run_dir
 
 END_ID = 2
-MOST_CACHED = 700_000
+MOST_CACHED = 250_000
 BLOCK_TOKENS = 1 << 18
 PIECE_BYTES = 1 << 22
 # Letters that lower-casing maps one to one, and marks that the tokenizers split from them.
