@@ -248,6 +248,29 @@ GROUP BY 1, 2
 """
 
 
+def runner_ratings(runs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How customers rated each courier: ``runner_id, delivered_orders, rated_orders, avg_rating``.
+
+    Only delivered orders count, and only ratings from 1 to 5: 0 was sent without
+    choosing a star.  ``avg_rating`` is NULL for a courier without any.
+    """
+    given = ratings.where(F.col("rating").between(1, 5)).select("order_id", "rating")
+    per_runner = (fulfilled_runs(runs, "delivered").select("order_id", "runner_id").join(given, "order_id", "left")
+                  .groupBy("runner_id").agg(F.count(F.lit(1)).alias("delivered_orders"), F.count("rating").alias("rated_orders"),
+                                            F.sum("rating").alias("stars")))
+    return per_runner.select("runner_id", "delivered_orders", "rated_orders",
+                             exact_ratio(F.col("stars"), F.col("rated_orders"), 2).alias("avg_rating"))
+
+
+RUNNER_RATINGS_SQL = f"""
+WITH {q.RUNS_CTE}
+SELECT runner_id, CAST(count(*) AS BIGINT) AS delivered_orders, CAST(count(rating) AS BIGINT) AS rated_orders,
+       {q.ratio('sum(rating)', 'count(rating)', 2)} AS avg_rating
+FROM runs LEFT JOIN (SELECT order_id, rating FROM ratings WHERE rating BETWEEN 1 AND 5) g USING (order_id)
+WHERE is_delivered GROUP BY runner_id
+"""
+
+
 def runner_scorecard(runners: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per courier in runners or courier orders: volumes, success, speed, wait, distance, pay.
 
@@ -402,3 +425,4 @@ FROM c
 """
 
 courier_on_time_share_job = job_of(courier_on_time_share, "customer_orders", "runner_orders")
+runner_ratings_job = job_of(runner_ratings, "runner_orders", "ratings")

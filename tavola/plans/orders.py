@@ -225,6 +225,30 @@ GROUP BY 1
 """
 
 
+def order_basket_pairs(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Orders that hold both of two differently named pizzas: ``pizza_a, pizza_b, order_count``.
+
+    ``pizza_a`` comes first by code point.  Each order is reduced to its distinct
+    names and equal baskets are counted before any pair is formed, so pairs grow
+    with the number of different baskets, not with orders or their lines.
+    """
+    baskets = (lines.select("order_id", "pizza_id").join(names, "pizza_id")
+               .groupBy("order_id").agg(F.sort_array(F.collect_set("pizza_name")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    first = baskets.select("basket", "n", F.posexplode("basket").alias("pos", "pizza_a"))
+    return (first.select("pizza_a", F.explode(F.slice("basket", F.col("pos") + 2, F.size("basket"))).alias("pizza_b"), "n")
+            .groupBy("pizza_a", "pizza_b").agg(F.sum("n").alias("order_count")))
+
+
+ORDER_BASKET_PAIRS_SQL = """
+WITH held AS (SELECT DISTINCT order_id, pizza_name FROM customer_orders JOIN pizza_names USING (pizza_id)
+              WHERE pizza_name IS NOT NULL)
+SELECT a.pizza_name AS pizza_a, b.pizza_name AS pizza_b, CAST(count(*) AS BIGINT) AS order_count
+FROM held a JOIN held b ON a.order_id IS NOT DISTINCT FROM b.order_id AND a.pizza_name < b.pizza_name
+GROUP BY 1, 2
+"""
+
+
 total_items_ordered_job = job_of(total_items_ordered, "customer_orders")
 unique_orders_job = job_of(unique_orders, "customer_orders")
 deliveries_per_runner_job = job_of(deliveries_per_runner, "runner_orders")
@@ -297,3 +321,4 @@ FROM po GROUP BY customer_id
 
 customer_order_profile_job = job_of(customer_order_profile, "customer_orders", "runner_orders",
                                     "pizza_names")
+order_basket_pairs_job = job_of(order_basket_pairs, "customer_orders", "pizza_names")

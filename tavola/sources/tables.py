@@ -63,14 +63,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("topping_id", T.IntegerType()),
         T.StructField("topping_name", T.StringType()),
     ]),
+    "ratings": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("rating", T.IntegerType()),
+        T.StructField("rated_at", T.TimestampNTZType()),
+    ]),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 RESTAURANT_TABLES: tuple[str, ...] = ("purchases", "menu", "members")
 PIZZA_TABLES: tuple[str, ...] = (
     "customer_orders", "runner_orders", "runners",
     "pizza_names", "pizza_recipes", "pizza_toppings",
 )
+# The tables that every extract has; ratings come from a separate system and may be absent.
+TABLE_NAMES: tuple[str, ...] = RESTAURANT_TABLES + PIZZA_TABLES
 
 _INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
 
