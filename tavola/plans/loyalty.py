@@ -572,6 +572,39 @@ GROUP BY a.cohort_month, a.months_since_join, s.cohort_size
 
 # ---------------------------------------------------------------- jobs
 
+def menu_price_changes(purchases: DataFrame, prices: DataFrame) -> DataFrame:
+    """Spend and points at the prices in force: ``customer_id, total_spent, total_points, unpriced_purchases``.
+
+    A price holds from its first day until the product's next one.  Purchases
+    without a day, from before the first price, or made while the product was off
+    the menu are counted as unpriced; products that never had a price are left
+    out.  Every product has one period for each day, so a purchase meets one price.
+    """
+    beginning = F.lit("0001-01-01").cast("date")
+    never = prices.select("product_id", beginning.alias("valid_from"), F.lit(None).cast("int").alias("price"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    periods = prices.unionByName(never).distinct().withColumn("valid_to", following)
+    bought = (purchases.groupBy("customer_id", "product_id", F.coalesce("order_date", beginning).alias("day"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    spent, points = F.col("n") * F.col("price"), F.when(F.col("product_id") == 1, 20).otherwise(10)
+    return (bought.join(periods, "product_id")
+            .where((F.col("day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("day") < F.col("valid_to"))))
+            .groupBy("customer_id").agg(
+                F.sum(spent).alias("total_spent"), F.sum(spent * points).alias("total_points"),
+                F.coalesce(F.sum(F.when(F.col("price").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("unpriced_purchases")))
+
+
+MENU_PRICE_CHANGES_SQL = """
+WITH m AS (SELECT DISTINCT product_id, valid_from, price FROM menu_prices),
+p AS (SELECT * FROM purchases WHERE product_id IN (SELECT product_id FROM m))
+SELECT customer_id, CAST(sum(price) AS BIGINT) AS total_spent,
+       CAST(sum(price * CASE WHEN p.product_id = 1 THEN 20 ELSE 10 END) AS BIGINT) AS total_points,
+       CAST(count(*) - count(price) AS BIGINT) AS unpriced_purchases
+FROM p ASOF LEFT JOIN m ON p.product_id = m.product_id AND p.order_date >= m.valid_from
+GROUP BY customer_id
+"""
+
+
 customer_spend_job = job_of(customer_spend, "purchases", "menu")
 customer_visit_days_job = job_of(customer_visit_days, "purchases")
 latest_purchase_day_job = job_of(latest_purchase_day, "purchases")
@@ -641,3 +674,4 @@ FROM c
 """
 
 guest_repeat_rate_job = job_of(guest_repeat_rate, "purchases")
+menu_price_changes_job = job_of(menu_price_changes, "purchases", "menu_prices")

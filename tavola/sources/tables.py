@@ -63,6 +63,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("topping_id", T.IntegerType()),
         T.StructField("topping_name", T.StringType()),
     ]),
+    "menu_prices": T.StructType([
+        T.StructField("product_id", T.IntegerType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("price", T.IntegerType()),
+    ]),
     "ratings": T.StructType([
         T.StructField("order_id", T.LongType()),
         T.StructField("rating", T.IntegerType()),
@@ -75,7 +80,7 @@ PIZZA_TABLES: tuple[str, ...] = (
     "customer_orders", "runner_orders", "runners",
     "pizza_names", "pizza_recipes", "pizza_toppings",
 )
-# The tables that every extract has; ratings come from a separate system and may be absent.
+# The tables that every extract has; dated prices and ratings may be absent.
 TABLE_NAMES: tuple[str, ...] = RESTAURANT_TABLES + PIZZA_TABLES
 
 _INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
