@@ -69,12 +69,3 @@ def token_count(c: Column | str) -> Column:
     """Number of tokens: 0 for an empty list, else one more than the commas."""
     c = _col(c)
     return F.when(is_empty_list(c), F.lit(0)).otherwise(F.size(F.split(c, ",", -1)))
-
-
-def remove_all(bag: Column, removed: Column) -> Column:
-    """``bag`` without any element that occurs in ``removed``; repeats of the rest kept.
-
-    ``removed`` must hold no NULLs (``array_contains`` against a NULL element
-    would make every test NULL and drop everything).
-    """
-    return F.filter(bag, lambda x: ~F.array_contains(removed, x))
