@@ -159,7 +159,7 @@ def links_at_anchors(at: pd.DataFrame, distance: int) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate([np.zeros((2, 0), np.int64), *links], axis=1).T, columns=["a", "b"]).drop_duplicates()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int, rows_per_task: int = 200_000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int, rows_per_group: int = 20_000) -> DataFrame:
     """Columns ``doc_id``, ``fingerprint`` (long) and ``component_id``, one row per row of ``docs``.
 
     Documents are linked if their fingerprints differ in at most ``distance``
@@ -179,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, distance: int, rows_per
                 [pa.array(anchors), batch["fingerprint"].take(pa.array(rows)), batch["node"].take(pa.array(rows)), pa.array(homes)],
                 ["anchor", "fingerprint", "node", "home"])
 
-    parts = max(1, nodes.count() * 22 // rows_per_task)
+    parts = max(1, nodes.count() * 22 // rows_per_group)
     at = nodes.where("node is not null").mapInArrow(replicate, "anchor long, fingerprint long, node long, home boolean")
     links = at.groupBy(F.pmod(F.hash("anchor"), F.lit(parts))).applyInPandas(
         lambda rows: links_at_anchors(rows, distance), "a long, b long")
