@@ -28,6 +28,7 @@ GROUPS = {
     "guest-profiles": jobs.write_guest_loyalty_profile,
     "receipts": jobs.write_order_receipts,
     "purchases": jobs.write_purchases_with_membership,
+    "recover-guest-codes": jobs.write_recovered_guest_codes,
 }
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.operators.cleaning import clean_deliveries, clean_order_lines, unreadable_delivery_values
-from tavola.plans import delivery, ingredients, loyalty, orders, pricing, quality
+from tavola.plans import delivery, guests, ingredients, loyalty, orders, pricing, quality
 from tavola.session import source_dir
 from tavola.sources.tables import TABLE_NAMES, Tables, load_tables
 
@@ -302,6 +302,18 @@ def write_purchases_with_membership(spark: SparkSession, folder: str, output_dir
                              write_result(rows, f"{output_dir}/purchases_with_membership"))])
 
 
+def write_recovered_guest_codes(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Write all purchases under corrected guest codes, and what each member missed by the misspelt ones."""
+    t = load_tables(spark, folder, ("purchases", "menu", "members"))
+    purchases = t["purchases"]
+    return _summary(spark, [
+        ("corrected_purchases",
+         write_result(guests.corrected_purchases(purchases, t["members"]), f"{output_dir}/corrected_purchases")),
+        ("recover_guest_codes",
+         write_result(guests.recover_guest_codes(purchases, t["menu"], t["members"]), f"{output_dir}/recover_guest_codes")),
+    ])
+
+
 def _written(writer: Callable[[SparkSession, str, str], DataFrame], table: str,
              *order: str) -> Callable[[SparkSession, str], DataFrame]:
     """A ``(spark, folder)`` job that writes its tables and returns the rows of ``table`` as read back."""
@@ -326,6 +338,8 @@ order_receipts_job = _written(write_order_receipts, "order_receipts")
 purchases_with_membership_job = _written(write_purchases_with_membership, "purchases_with_membership",
                                          "customer_id", "order_date")
 
+recover_guest_codes_job = _written(write_recovered_guest_codes, "recover_guest_codes")
+
 
 def _summary(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, SUMMARY_SCHEMA)
@@ -341,5 +355,5 @@ __all__ = [
     "run_ingredient_analysis", "run_loyalty_analysis", "run_order_metrics", "run_pricing_analysis",
     "run_results", "write_check_order_references", "write_clean_deliveries",
     "write_clean_order_lines", "write_guest_loyalty_profile", "write_order_line_quarantine",
-    "write_order_receipts", "write_purchases_with_membership", "write_result",
+    "write_order_receipts", "write_purchases_with_membership", "write_recovered_guest_codes", "write_result",
 ]
