@@ -168,17 +168,25 @@ def learn_ngrams(texts: DataFrame, buckets: int, least_count: int = 2) -> tuple[
     return (saved(word_table, "ngram-words"), saved(gains.mapInArrow(keyed, "key long, gain float"), "ngram-gains"), total, distinct)
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys, sorted; many times faster than ``np.unique``, which puts them into a hash table first."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
+
 def asked_keys(texts: pa.ChunkedArray, buckets: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct words and pairs of a part of the documents, sorted, for each bucket."""
     words, pairs = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
     whole = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     for low, high in runs_of(byte_view(whole)[1], PIECE_BYTES):
         tokens, _ = token_hashes(whole[low:high])
-        words.append(np.unique(tokens))
-        pairs.append(np.unique(pair_keys(before(tokens), tokens)))
+        words.append(distinct(tokens))
+        pairs.append(distinct(pair_keys(before(tokens), tokens)))
     out = []
     for parts in (words, pairs):
-        keys = np.unique(np.concatenate(parts))
+        keys = distinct(np.concatenate(parts))
         order, edges = _by_bucket(keys, buckets)
         out.append([keys[order[a:b]] for a, b in zip(edges, edges[1:])])
     return out[0], out[1]
