@@ -1,24 +1,25 @@
 """Scoring texts with a word bigram model that backs off after Katz.
 
-A pair of words seen at least twice in the learning texts is scored by its
+A pair of words seen in the learning texts, be it once, is scored by its
 Good-Turing discounted share of what followed its first word.  Any other pair is
 scored by the second word alone, weighted so that everything that can follow the
 first word adds up to exactly one.  Words alone have additive smoothing, with one
 unseen word standing for all others.
 
 Counts are gathered piece by piece: a piece of text sends each of its pairs
-once, so the most frequent words cost one entry per piece.  The tables are keyed
-by 64-bit hashes and partitioned by order.  To score, each part of the documents
-asks every table bucket for the entries that it needs.
+once, so the most frequent words cost one entry per piece.  Words and pairs are
+known by 64-bit hashes and dealt to buckets.  Whoever needs counts, be it to weigh
+a word's followers or to score a part of the documents, asks every bucket for its
+own; discounts are applied to the counts that come back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,18 +56,24 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def packed(keys: np.ndarray, width: int) -> bytes:
-    """The upper ``width`` bytes of every key.
+    """The upper ``width`` bytes of every key, keys being sorted: their number, then the compressed steps between them.
 
     Buckets do not grow with the corpus, so within one these tell keys apart: an
     unknown pair is taken for a known one less than once in a hundred million times.
     """
-    return (keys >> np.uint64(64 - 8 * width)).view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    steps = np.diff(keys >> np.uint64(64 - 8 * width), prepend=np.uint64(0))
+    # All first bytes, then all second ones: the last ones are mostly zeros.
+    planes = steps.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(keys).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(keys: bytes, width: int) -> np.ndarray:
-    out = np.zeros((len(keys) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(keys, np.uint8).reshape(-1, width)
-    return out.view(np.uint64)[:, 0]
+    count = int.from_bytes(keys[:8], "little")
+    out = np.zeros((count, 8), np.uint8)
+    if count:
+        planes = pa.decompress(keys[8:], count * width, "zstd", asbytes=True)
+        out[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, count).T
+    return np.cumsum(out.view(np.uint64)[:, 0], dtype=np.uint64)
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,20 +83,38 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def count_pairs(texts: DataFrame, buckets: int, least_count: int) -> DataFrame:
-    """Columns ``order``, ``first``, ``second`` and ``n``.
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys, sorted; many times faster than ``np.unique``, which puts them into a hash table first."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
 
-    Order 1 has every word as ``first``, with all that followed it as ``n``; order
-    2 every pair seen ``least_count`` times or more; order 0 how many pairs were
-    seen ``first`` times, for the small numbers that discounts are made of.
+def distinct_by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """The different keys of each bucket, sorted."""
+    keys = distinct(keys)
+    order, edges = _by_bucket(keys, buckets)
+    return [keys[order[a:b]] for a, b in zip(edges, edges[1:])]
+
+
+def count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
+    """All pairs of words and how often each was seen, one row per bucket of first words.
+
+    ``words`` are the bucket's words in order, ``n`` how often each was seen and
+    ``followers`` how many different words came after it.  ``second`` and
+    ``pair_n`` are those words, one first word after the other, and how often each
+    came.  ``seen`` is how many pairs were seen once, twice and so on, for the small
+    numbers that discounts are made of.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in runs_of(byte_view(batch["text"])[1], PIECE_BYTES):
                 second, _ = token_hashes(batch["text"][low:high])
                 first = before(second)
-                order, starts = _by_bucket(first, buckets)
-                order = order[np.lexsort((second[order], first[order], first.view(np.int64)[order] % buckets))]
+                bucket = first.view(np.int64) % buckets
+                order = np.lexsort((second, first, bucket))
+                starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 first, second = first[order], second[order]
                 new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
                 n = np.diff(np.append(new, len(first))).astype("<u4")
@@ -108,19 +133,18 @@ def count_pairs(texts: DataFrame, buckets: int, least_count: int) -> DataFrame:
         new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
         first, second, n = first[new], second[new], np.add.reduceat(n, new)
         words = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
-        often, few = np.flatnonzero(n >= least_count), np.bincount(n[n <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:]
-        seen = np.arange(1, len(few) + 1, dtype=np.int64)
-        return pa.table({
-            "order": np.repeat([0, 1, 2], [len(few), len(words), len(often)]).astype(np.int32),
-            "first": np.concatenate([seen, first[words].view(np.int64), first[often].view(np.int64)]),
-            "second": np.concatenate([np.zeros(len(few) + len(words), np.int64), second[often].view(np.int64)]),
-            "n": np.concatenate([few, np.add.reduceat(n, words), n[often]]).astype(np.int64)})
+        columns = {"words": first[words], "n": np.add.reduceat(n, words), "second": second, "pair_n": n.astype("<f4"),
+                   "followers": np.diff(np.append(words, len(first))).astype("<u4")}
+        seen = np.bincount(n[n <= LARGEST_DISCOUNTED + 1], minlength=LARGEST_DISCOUNTED + 2)[1:]
+        return pa.table({"bucket": rows["bucket"][:1], "n_tokens": [int(n.sum())], "n_words": [len(words)],
+                         "seen": pa.array([seen.tolist()], pa.list_(pa.int64())),
+                         **{k: pa.array([v.tobytes()], pa.binary()) for k, v in columns.items()}})
 
     return texts.mapInArrow(send, "bucket long, first binary, second binary, n binary").groupBy("bucket").applyInArrow(
-        add_up, "order int, first long, second long, n long")
+        add_up, "bucket long, n_tokens long, n_words long, seen array<long>, words binary, n binary, followers binary, second binary, pair_n binary")
 
 
-def discounts(seen: dict[int, int], least_count: int) -> list[float]:
+def discounts(seen: dict[int, int]) -> list[float]:
     """The share that a pair seen 0, 1, 2, ... times keeps; above the last one it keeps everything.
 
     Good-Turing estimates scaled as Katz does.  Where the counts are too few or
@@ -131,49 +155,87 @@ def discounts(seen: dict[int, int], least_count: int) -> list[float]:
     for r in range(1, top + 1):
         turing = (r + 1) * seen.get(r + 1, 0) / max(1, r * seen.get(r, 0))
         share = (turing - beyond) / (1 - beyond) if beyond < 1 else 0.0
-        kept.append(0.0 if r < least_count else share if 0 < share < 1 else 1 - 0.5 / r)
+        kept.append(share if 0 < share < 1 else 1 - 0.5 / r)
     return kept
 
 
-def learn_ngrams(texts: DataFrame, buckets: int, least_count: int = 2) -> tuple[DataFrame, DataFrame, int, int]:
-    """The model's two tables, the number of learning tokens and the number of distinct ones.
+@dataclass(frozen=True)
+class Smoothing:
+    """What turns counts into probabilities: the learning tokens, the distinct ones, and the share that rare pairs keep."""
+
+    total: int
+    different: int
+    kept: list[float]
+
+    @property
+    def mass(self) -> float:
+        return self.total + 0.5 * (self.different + 1)
+
+    def alone(self, n: np.ndarray) -> np.ndarray:
+        """The probability of words seen ``n`` times, whatever comes before them."""
+        return (n + 0.5) / self.mass
+
+    def discounted(self, n: np.ndarray) -> np.ndarray:
+        """What pairs seen ``n`` times still count."""
+        return np.append(self.kept, 1.0)[np.minimum(n, len(self.kept)).astype(np.int64)] * n
 
-    The first table has ``key`` (a word), ``n`` and ``backoff`` (log10 of the weight
-    of what follows it unseen); the second has ``key`` (a pair) and ``gain``, what
-    log10 of the pair's probability exceeds backing off by.
+
+def learn_ngrams(texts: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame, Smoothing]:
+    """The model's words, its pairs and its smoothing.
+
+    Both tables have one row per bucket or more.  The first has ``words``, ``n``
+    and ``backoff`` (log10 of the weight of what follows a word unseen); the
+    second has ``pairs``, packed keys, and ``pair_n``.
     """
-    counts = saved(count_pairs(texts, buckets, least_count), "ngram-counts")
-    words = counts.where("order = 1").select(F.col("first").alias("word"), "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    seen = {r["first"]: r["n"] for r in counts.where("order = 0").groupBy("first").agg(F.sum("n").alias("n")).collect()}
-    kept = discounts(seen, least_count)
-    keeps = F.when(F.col("n") <= LARGEST_DISCOUNTED, F.get(F.array(*map(F.lit, kept)), F.col("n").cast("int"))).otherwise(1.0)
-    alone = (F.col("word_n") + 0.5) / (total + 0.5 * (distinct + 1))
-    pairs = (counts.where("order = 2").select("first", "second", "n")
-             .join(words.select(F.col("word").alias("second"), F.col("n").alias("word_n")), "second")
-             .join(words.select(F.col("word").alias("first"), F.col("n").alias("first_n")), "first")
-             .select("first", "second", (keeps * F.col("n") / F.col("first_n")).alias("share"), alone.alias("alone")))
-    # What is left when nothing was discounted is rounding; a word always leaves something to unseen followers.
-    backoff = pairs.groupBy("first").agg(
-        F.log10(F.greatest(1 - F.sum("share"), F.lit(1e-9)) / (1 - F.sum("alone"))).alias("backoff"))
-    word_table = words.join(backoff, words["word"] == backoff["first"], "left").select(
-        F.col("word").alias("key"), "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff"))
-    gains = pairs.join(backoff, "first").select("first", "second", (F.log10("share") - F.log10("alone") - F.col("backoff")).cast("float").alias("gain"))
+    counts = saved(count_pairs(texts, buckets), "ngram-counts", "zstd")
+    total, different, *seen = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (
+        "n_tokens", "n_words", *(F.get("seen", F.lit(k)) for k in range(LARGEST_DISCOUNTED + 1))))).first()
+    smoothing = Smoothing(total, different, discounts(dict(enumerate(seen, 1))))
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pair_keys(*(batch[c].to_numpy().view(np.uint64) for c in ("first", "second")))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["gain"]], ["key", "gain"])
-
-    return (saved(word_table, "ngram-words"), saved(gains.mapInArrow(keyed, "key long, gain float"), "ngram-gains"), total, distinct)
+            for asker, second in zip(batch["bucket"].to_pylist(), batch["second"]):
+                words = distinct_by_bucket(np.frombuffer(second.as_buffer(), "<u8"), buckets)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(buckets, dtype=np.int64)), pa.array(np.full(buckets, asker, np.int64)),
+                     pa.array([packed(w, WORD_BYTES) for w in words], pa.binary())], ["bucket", "asker", "words"])
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        keys, n = joined(counted["words"], "<u8") >> np.uint64(64 - 8 * WORD_BYTES), joined(counted["n"], "<i8")
+        found = [_look_up(unpacked(words.as_py(), WORD_BYTES), keys, n)[0].tobytes() for words in asked["words"]]
+        return pa.table({"bucket": asked["bucket"], "asker": asked["asker"], "n": pa.array(found, pa.binary())})
+
+    def weigh(counted: pa.Table, answers: pa.Table) -> pa.Table:
+        n, followers, second, pair_n = (joined(counted[c], k) for c, k in (("n", "<i8"), ("followers", "<u4"), ("second", "<u8"), ("pair_n", "<f4")))
+        keys = np.concatenate(distinct_by_bucket(second, buckets))
+        order = np.argsort(keys)
+        second_n = joined(answers.sort_by("bucket")["n"], "<i8")[order][np.searchsorted(keys[order], second)]
+        starts = np.cumsum(followers, dtype=np.int64) - followers
+        # What is left when nothing was discounted is rounding; a word always leaves something to unseen followers.
+        left = np.maximum(1 - np.add.reduceat(smoothing.discounted(pair_n), starts) / n, 1e-9)
+        backoff = np.log10(left / (1 - np.add.reduceat(second_n + 0.5, starts) / smoothing.mass))
+        return pa.table({"bucket": counted["bucket"], "words": counted["words"], "n": counted["n"],
+                         "backoff": pa.array([backoff.astype("<f4").tobytes()], pa.binary())})
 
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*(batch[c] for c in ("words", "followers", "second", "pair_n"))):
+                words, followers, second, n = (np.frombuffer(v.as_buffer(), k) for v, k in zip(row, ("<u8", "<u4", "<u8", "<f4")))
+                keys = pair_keys(np.repeat(words, followers), second)
+                order, edges = _by_bucket(keys, buckets)
+                keys, n = keys[order], n[order]
+                spans = list(zip(edges, edges[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(buckets, dtype=np.int64)), pa.array([packed(keys[a:b], PAIR_BYTES) for a, b in spans], pa.binary()),
+                     pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], ["bucket", "pairs", "pair_n"])
 
-def distinct(keys: np.ndarray) -> np.ndarray:
-    """The different keys, sorted; many times faster than ``np.unique``, which puts them into a hash table first."""
-    keys = np.sort(keys)
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return keys[new]
+    asked = counts.select("bucket", "second").mapInArrow(ask, "bucket long, asker long, words binary")
+    answers = asked.groupBy("bucket").cogroup(counts.select("bucket", "words", "n").groupBy("bucket")).applyInArrow(
+        answer, "bucket long, asker long, n binary")
+    words = counts.drop("n_tokens", "n_words", "seen").groupBy("bucket").cogroup(answers.groupBy("asker")).applyInArrow(
+        weigh, "bucket long, words binary, n binary, backoff binary")
+    pairs = counts.select("words", "followers", "second", "pair_n").mapInArrow(keyed, "bucket long, pairs binary, pair_n binary")
+    return saved(words, "ngram-words", "zstd"), pairs, smoothing
 
 
 def asked_keys(texts: pa.ChunkedArray, buckets: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -184,12 +246,7 @@ def asked_keys(texts: pa.ChunkedArray, buckets: int) -> tuple[list[np.ndarray],
         tokens, _ = token_hashes(whole[low:high])
         words.append(distinct(tokens))
         pairs.append(distinct(pair_keys(before(tokens), tokens)))
-    out = []
-    for parts in (words, pairs):
-        keys = distinct(np.concatenate(parts))
-        order, edges = _by_bucket(keys, buckets)
-        out.append([keys[order[a:b]] for a, b in zip(edges, edges[1:])])
-    return out[0], out[1]
+    return distinct_by_bucket(np.concatenate(words), buckets), distinct_by_bucket(np.concatenate(pairs), buckets)
 
 
 def _look_up(keys: np.ndarray, table_keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -211,9 +268,10 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, part_characters: int = 8
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts, buckets = prime_from(size // part_characters), max(1, size // (2 * part_characters))
-    words, pairs, total, distinct = learn_ngrams(learn_from.select("text"), buckets)
-    table = words.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "n", "backoff", F.lit(None).cast("float").alias("gain")).union(
-        pairs.select(F.pmod("key", F.lit(buckets)), "key", F.lit(None).cast("long"), F.lit(None).cast("double"), "gain"))
+    words, pairs, smoothing = learn_ngrams(learn_from.select("text"), buckets)
+    none = F.lit("").cast("binary")
+    table = words.select("bucket", "words", "n", "backoff", none.alias("pairs"), none.alias("pair_n")).union(
+        pairs.select("bucket", none, none, none, "pairs", "pair_n"))
     dealt = docs.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)))
 
     def ask(part: pa.Table) -> pa.Table:
@@ -223,18 +281,15 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, part_characters: int = 8
                          "pairs": pa.array([packed(p, PAIR_BYTES) for p in pairs], pa.binary())})
 
     def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
-        of_words = pc.is_valid(entries["n"])
-        tables = []
-        for rows, width, columns in ((entries.filter(of_words), WORD_BYTES, ("n", "backoff")),
-                                     (entries.filter(pc.invert(of_words)), PAIR_BYTES, ("gain",))):
-            keys = rows["key"].to_numpy().view(np.uint64) >> np.uint64(64 - 8 * width)
-            order = np.argsort(keys)
-            tables.append([keys[order], *(rows[c].to_numpy()[order] for c in columns)])
-        found = {"n": [], "backoff": [], "gain": []}
+        words, pairs = joined(entries["words"], "<u8") >> np.uint64(64 - 8 * WORD_BYTES), np.concatenate([
+            np.zeros(0, np.uint64), *(unpacked(v.as_py(), PAIR_BYTES) for v in entries["pairs"])])
+        n, backoff, order = joined(entries["n"], "<i8"), joined(entries["backoff"], "<f4"), np.argsort(pairs)
+        pairs, pair_n = pairs[order], joined(entries["pair_n"], "<f4")[order]
+        found = {"n": [], "backoff": [], "pair_n": []}
         for word_keys, keys in zip(asked["words"], asked["pairs"]):
-            n, backoff = _look_up(unpacked(word_keys.as_py(), WORD_BYTES), *tables[0])
-            gain, = _look_up(unpacked(keys.as_py(), PAIR_BYTES), *tables[1])
-            for name, values, kind in (("n", n, "<i8"), ("backoff", backoff, "<f4"), ("gain", gain, "<f4")):
+            own_n, own_backoff = _look_up(unpacked(word_keys.as_py(), WORD_BYTES), words, n, backoff)
+            own_pair_n, = _look_up(unpacked(keys.as_py(), PAIR_BYTES), pairs, pair_n)
+            for name, values, kind in (("n", own_n, "<i8"), ("backoff", own_backoff, "<f4"), ("pair_n", own_pair_n, "<f4")):
                 # All first bytes, then all second ones: most counts are small, so long runs of zeros compress well.
                 own = values.astype(kind)
                 found[name].append(own.view(np.uint8).reshape(-1, own.itemsize).T.tobytes())
@@ -250,23 +305,24 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, part_characters: int = 8
             return np.concatenate([np.ascontiguousarray(p.T).view(kind)[:, 0] for p in planes])
 
         n, backoff = answered("n", "<i8")[word_order], answered("backoff", "<f4")[word_order]
-        gain = answered("gain", "<f4")[pair_order]
+        pair_n = answered("pair_n", "<f4")[pair_order]
         words, pairs, texts, rows = words[word_order], pairs[pair_order], part["text"].combine_chunks(), []
         for low, high in runs_of(byte_view(texts)[1], PIECE_BYTES):
             tokens, offsets = token_hashes(texts[low:high])
             at, first = np.searchsorted(words, tokens), before(tokens)
-            alone = np.log10((n[at] + 0.5) / (total + 0.5 * (distinct + 1)))
-            more = gain[np.searchsorted(pairs, pair_keys(first, tokens))] + np.concatenate([
-                _look_up(END[None], words, backoff)[0][:len(at)], backoff[at][:-1]]).astype(np.float64)
-            sums = np.add.reduceat(np.stack([n[at] > 0, alone, alone + more], axis=1), offsets[:-1], axis=0)
+            # The first token follows an end token, as the first one of every text does.
+            first_n, weight = (np.concatenate([_look_up(END[None], words, c)[0][:len(at)], c[at][:-1]]) for c in (n, backoff))
+            alone, together = np.log10(smoothing.alone(n[at])), pair_n[np.searchsorted(pairs, pair_keys(first, tokens))]
+            score = np.where(together > 0, np.log10(np.maximum(smoothing.discounted(together), 1e-9) / np.maximum(first_n, 1)), alone + weight)
+            sums = np.add.reduceat(np.stack([n[at] > 0, alone, score], axis=1), offsets[:-1], axis=0)
             rows.append(np.column_stack([np.diff(offsets), sums]))
         rows = np.concatenate([np.zeros((0, 4)), *rows])
         return pa.table({"doc_id": part["doc_id"], "n_tokens": rows[:, 0].astype(np.int64), "n_known": rows[:, 1].astype(np.int64),
-                         "train_tokens": np.full(len(rows), total, np.int64), "base_score": rows[:, 2], "score": rows[:, 3]})
+                         "train_tokens": np.full(len(rows), smoothing.total, np.int64), "base_score": rows[:, 2], "score": rows[:, 3]})
 
     asked = dealt.groupBy("part").applyInArrow(ask, "bucket long, part long, words binary, pairs binary")
     answers = saved(asked.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(
-        answer, "bucket long, part long, n binary, backoff binary, gain binary"), "ngram-answers", "zstd")
+        answer, "bucket long, part long, n binary, backoff binary, pair_n binary"), "ngram-answers", "zstd")
     return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -119,8 +119,8 @@ def test_scores_are_those_of_a_normalised_backoff_model(docs, rows):
             pairs.update(zip([None, *own], own))
     total = sum(words.values())
     alone = lambda w: (words[w] + 0.5) / (total + 0.5 * (len(words) + 1))
-    kept = ngram_model.discounts(Counter(pairs.values()), 2)
-    share = {p: (kept[n] if n < len(kept) else 1) * n / words[p[0]] for p, n in pairs.items() if n > 1}
+    kept = ngram_model.discounts(Counter(pairs.values()))
+    share = {p: (kept[n] if n < len(kept) else 1) * n / words[p[0]] for p, n in pairs.items()}
     followers = {}
     for (a, b), s in share.items():
         followers.setdefault(a, []).append((s, alone(b)))
@@ -134,6 +134,13 @@ def test_scores_are_those_of_a_normalised_backoff_model(docs, rows):
         assert found[i]["score"] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([None, *own], own)), rel=1e-5)
 
 
+def test_a_pair_seen_once_scores_above_an_unseen_one(spark):
+    texts = spark.createDataFrame([(0, "red fox"), (1, "blue hen"), (2, "red hen")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in ngram_model.score_texts(texts, texts.where("doc_id < 2")).collect()}
+    assert found[0]["base_score"] == pytest.approx(found[2]["base_score"])
+    assert found[0]["score"] > found[2]["score"] + 0.1
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
     path = token_files.default_tokenizer()
