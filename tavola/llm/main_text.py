@@ -25,10 +25,14 @@ from tavola.llm.texts import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-# Elements whose content is never text of the page.
-SILENT = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "select", "button", "object", "math"}
+# Elements whose content is no markup and never text of the page; left open, they reach to its end.
+RAW = {"script", "style", "noscript", "title", "textarea", "iframe"}
+# Elements whose content is markup but no text of the page, unless they are left open.
+SILENT = {"template", "svg", "select", "button", "object", "annotation", "annotation-xml"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp"
-             " small span strike strong sub sup time tt u var wbr meta link base html head area col embed source track param hr".split())
+             " small span strike strong sub sup time tt u var wbr meta link base html head area col embed source track param hr"
+             " math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt"
+             " mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 # Elements that a new element of the kind ends; any other block ends an open paragraph.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"ul", "ol", "dl", "table"}
@@ -48,6 +52,8 @@ class Page:
 def parse_page(source: str) -> Page:
     """Read a page as browsers do: elements left open, closed twice or cut off at the end are no errors."""
     page, open_, text, link, at = Page(), [0], [], False, 0
+    # For each open element of SILENT, its tag and what was read before it; its end tag takes the page back to that.
+    silent: list[tuple[str, list[int], list[str], bool, int, int, int]] = []
 
     def end_block() -> None:
         block = " ".join("".join(text).split())
@@ -71,10 +77,23 @@ def parse_page(source: str) -> Page:
         if not found[2]:
             continue
         tag, closing = found[2].lower(), bool(found[1])
-        if tag in SILENT:
+        if tag in RAW:
             if not closing and not found[3].endswith("/"):
                 end = re.compile(f"</{re.escape(tag)}(?![a-z0-9])[^>]*(?:>|\\Z)", re.I).search(source, at)
                 at = end.end() if end else len(source)
+        elif tag in SILENT:
+            if closing:
+                last = max((k for k, (name, *_) in enumerate(silent) if name == tag), default=None)
+                if last is not None:
+                    _, open_, text[:], link, linked, elements, blocks = silent[last]
+                    for column in (page.tags, page.attributes, page.parents, page.linked):
+                        del column[elements:]
+                    page.linked[open_[-1]] = linked
+                    del page.blocks[blocks:], silent[last:]
+            elif not found[3].endswith("/"):
+                if tag in ("button", "select"):  # These never hold another one: it ends the first.
+                    silent = [before for before in silent if before[0] != tag]
+                silent.append((tag, open_[:], text[:], link, page.linked[open_[-1]], len(page.tags), len(page.blocks)))
         elif tag in INLINE:
             if tag == "a":
                 link = not closing
@@ -86,10 +105,12 @@ def parse_page(source: str) -> Page:
                 if page.tags[open_[depth]] == tag:
                     del open_[depth:]
                     break
+            while silent and len(silent[-1][1]) > len(open_):
+                silent.pop()
         else:
             end_block()
-            ended = ENDED_BY.get(tag, {"p"})
-            for depth in range(len(open_) - 1, 0, -1):
+            ended, outer = ENDED_BY.get(tag, {"p"}), len(silent[-1][1]) - 1 if silent else 0
+            for depth in range(len(open_) - 1, outer, -1):
                 if page.tags[open_[depth]] in ended:
                     del open_[depth:]
                 elif page.tags[open_[depth]] in CONTAINERS:

@@ -260,6 +260,16 @@ def test_main_text_of_a_page_not_trained_on():
     assert [main_text.main_text(model, p) for p in (None, "", "<", "<nav><a href=x>y</a></nav>")][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("menu", ["<button>Menu", "<svg><path d='M0 0'>", "<object data=x>", "<select><option>One", "<template><i>", "<button>Menu</button>"])
+def test_an_element_left_open_in_a_menu_does_not_take_the_article(menu):
+    """Made-up pages."""
+    article = ("<article><h1>Bread</h1><p>It rises <svg><text>icon</text></svg>overnight, then it is baked.</p>"
+               "<p>Here <math><semantics><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow><annotation>a+b</annotation></semantics></math> is the weight."
+               "<object><p>No plugin.</p></object><button><div>Share</div></button></p></article>")
+    found = main_text.main_text(main_text.train(LABELLED_PAGES), f"<body><nav><a href=/>Home</a>{menu}</nav>{article}</body>")
+    assert found == "Bread\n\nIt rises overnight, then it is baked.\n\nHere a+b is the weight."
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, tmp_path):
     items = spark.createDataFrame([], "item_id long, text string")
     for found in (near_duplicates.near_duplicate_groups(no_docs, 3, 3), repeated_passages.without_repeats(no_docs),
