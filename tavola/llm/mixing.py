@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Sainte-Lague apportionment.
 
-The corpus is dealt into shards by a seeded hash.  In every shard, blocks of
-equally many words are given out one by one, each to the source whose quotient
-``wanted words / (2 * blocks so far + 1)`` is highest.  A source then takes its
-quota of blocks from a tape of its documents in seeded order, beginning at a
-seeded block and starting over at the tape's end, so a source that is short of
-words is repeated and one that has plenty is cut.
+Blocks of equally many words are given out one by one, each to the source whose
+quotient ``wanted words / (2 * blocks so far + 1)`` is highest.  The corpus is dealt
+into shards by a seeded hash, and a source's blocks are shared among its shards by
+their size, to the word: what one shard's share is rounded off by goes to the next.
+In every shard a source then takes its share from a tape of its documents in seeded
+order, beginning at a seeded block and starting over at the tape's end, so a source
+that is short of words is repeated and one that has plenty is cut.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -92,22 +92,18 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int =
     sizes = [r["source_size"] for r in sources]
     wanted = targets_of(sizes, [weight_of(k) for k in range(len(sources))])
     shards = max(1, round(sum(sizes) / shard_words))
+    blocks = apportion(np.array(wanted), round(sum(wanted) / block_words)).tolist()
     plan = sized.sparkSession.createDataFrame(
-        [(r["source"], k, n, t) for k, (r, n, t) in enumerate(zip(sources, sizes, wanted))],
-        "source string, source_number int, source_size long, target double")
+        [(r["source"], k, n, t, min(b * block_words, n * MOST_REPEATS)) for k, (r, n, t, b) in enumerate(zip(sources, sizes, wanted, blocks))],
+        "source string, source_number int, source_size long, target double, quota long")
 
     dealt = (sized.withColumn("shard", shard_of(F.col("doc_id"), shards, seed))
              .join(plan.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name"))
-    cells = dealt.groupBy("shard", "source_number", "source_size", "target").agg(F.sum("size").alias("cell_size"))
-
-    def give_blocks(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("source_number", ignore_index=True)
-        share = shard["target"] * shard["cell_size"] / shard["source_size"].clip(lower=1)
-        blocks = apportion(share.to_numpy(), round(share.sum() / block_words))
-        shard["tape"] = np.minimum(blocks * block_words, shard["cell_size"] * MOST_REPEATS)
-        return shard[["shard", "source_number", "cell_size", "tape"]]
-
-    quotas = cells.groupBy("shard").applyInPandas(give_blocks, "shard long, source_number int, cell_size long, tape long")
+    cells = dealt.groupBy("shard", "source_number", "source_size", "quota").agg(F.sum("size").alias("cell_size"))
+    up_to = F.sum("cell_size").over(Window.partitionBy("source_number").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
+    # Shares are differences of rounded running totals, so they add up to the source's quota.
+    ends = [F.floor(F.col("quota") / F.greatest("source_size", F.lit(1)) * words + 0.5) for words in (up_to, up_to - F.col("cell_size"))]
+    quotas = cells.select("shard", "source_number", "cell_size", (ends[0] - ends[1]).alias("tape"))
     order = Window.partitionBy("shard", "source_number").orderBy(place_of(F.col("doc_id"), seed), "doc_id", "size")
     placed = (dealt.withColumn("end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .join(quotas, ["shard", "source_number"]))

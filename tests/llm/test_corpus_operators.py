@@ -182,6 +182,15 @@ def test_mix_meets_its_targets_and_its_texts_agree(docs):
     assert {r["doc_id"]: r["n"] for r in counted} == taken
 
 
+def test_a_small_source_spread_over_many_shards_is_taken(spark):
+    texts = [(k, "word " * 400, "large") for k in range(200)] + [(1000 + k, "two words", "small") for k in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    plan = mixing.mix_sources(docs, lambda number: (400.0, 1.0)[number], shard_words=1000).toPandas()
+    own = plan[plan["source"] == "small"]
+    assert own["shard"].nunique() > 30 and own["target"].iloc[0] > 150
+    assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 16
+
+
 def test_targets_never_exceed_three_times_the_size():
     assert mixing.targets_of([10, 1000, 1000], [5, 2, 1]) == pytest.approx([30, 1980 * 2 / 3, 1980 / 3])
     assert mixing.targets_of([0, 0], [1, 1]) == [0, 0]
