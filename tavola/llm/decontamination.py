@@ -13,6 +13,7 @@ All steps are DataFrame operations; texts are never handed to Python.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,20 @@ from tavola.llm.texts import read_table, saved, word_array
 MINHASH_SEED = 17
 
 
-def shingle_hashes(text: Column, shingle: int) -> Column:
-    """Hashes of all runs of ``shingle`` lower-cased words, repeats included.
+def shingle_hashes(text: Column, shingle: int, shorter: Sequence[int] = ()) -> Column:
+    """Hashes of all runs of ``shingle`` lower-cased words, repeats included, and of all runs of the ``shorter`` lengths.
 
-    A shorter text has one shingle, its whole word sequence; a text without
+    A text of fewer words has its whole word sequence as a shingle; a text without
     words, or a null one, has none.
     """
+    def runs(words: Column, length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(words) - (length - 1)),
+                           lambda k: F.xxhash64(*[F.get(words, k + (n - 1)) for n in range(length)]))
+
     def of_words(words: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(1), F.size(words) - (shingle - 1)),
-                           lambda k: F.xxhash64(*[F.get(words, k + (n - 1)) for n in range(shingle)]))
-        return F.when(F.size(words) >= shingle, runs).when(words[0] != "", F.array(F.xxhash64(words)))
+        own = F.when(F.size(words) >= shingle, runs(words, shingle)).when(words[0] != "", F.array(F.xxhash64(words)))
+        more = [F.when(F.size(words) >= n, runs(words, n)).otherwise(F.array().cast("array<long>")) for n in shorter]
+        return F.concat(own, *more) if more else own
 
     # The outer transform evaluates the word array once for all shingles.
     return F.transform(F.array(word_array(F.lower(text))), of_words)[0]
@@ -59,13 +64,17 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, thresho
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``.
     Rows with the same ``doc_id`` are read as one document; texts without words
-    and null ids take no part.
+    and null ids take no part.  An item of fewer than ``shingle`` words is one
+    shingle, looked for anywhere in a document.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     own = saved(item_shingles(items.where("item_id is not null"), shingle, threshold), "items")
 
+    lengths = items.where("item_id is not null").select(F.size(word_array(items["text"])).alias("n")).where(F.col("n").between(1, shingle - 1))
+    shorter = sorted(r["n"] for r in lengths.distinct().collect())
+
     def shingles_of(some: DataFrame) -> DataFrame:
-        return some.select("doc_id", F.explode(shingle_hashes(some["text"], shingle)).alias("shingle"))
+        return some.select("doc_id", F.explode(shingle_hashes(some["text"], shingle, shorter)).alias("shingle"))
 
     sketches = own.where("in_sketch").select("shingle", "item_id")
     found = saved(shingles_of(docs).join(sketches, "shingle").select("doc_id", "item_id").distinct(), "candidates")
@@ -97,6 +106,10 @@ with words as (
 ), shingles as (
     select distinct kind, id, unnest(case when len(w) >= 5 then list_transform(range(1, len(w) - 3), lambda k: list_slice(w, k, k + 4)) else [w] end) as s
     from words where w[1] <> ''
+    union
+    select 'd', id, unnest(list_transform(range(1, len(w) - n + 2), lambda k: list_slice(w, k, k + n - 1)))
+    from words, (select distinct len(w) as n from words where kind = 'i' and w[1] <> '' and len(w) < 5) as short_items
+    where kind = 'd' and w[1] <> '' and len(w) >= n
 ), sizes as (
     select id, count(*) as n_shingles from shingles where kind = 'i' group by id
 )

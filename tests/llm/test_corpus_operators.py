@@ -208,6 +208,13 @@ def test_contained_items_match_sql(spark, docs, rows):
     assert sorted(map(tuple, found.collect())) == sorted(want) and len(want) > 1
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    docs = spark.createDataFrame([(1, "we all know that The Cat sat down on a mat"), (2, "the cat"), (3, "cat the"), (4, " ")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "the cat"), (8, "mat"), (9, "cat sat on")], "item_id long, text string")
+    found = decontamination.contained_items(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found) == [(1, 7, 1.0), (1, 8, 1.0), (2, 7, 1.0)]
+
+
 def test_languages_are_told_apart(spark):
     """Invented syllables stand in for two languages."""
     rng = random.Random(4)
