@@ -7,6 +7,7 @@ form feed and carriage return; ``bytes.split()`` cuts at exactly these.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from math import isqrt
 
@@ -27,20 +28,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@contextmanager
+def removing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query that runs meanwhile remove its shuffle files as soon as it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def saved(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then start from files that outlive any executor instead of
     computing ``df`` again, and the shuffle files behind it are removed at once.
     """
-    spark = df.sparkSession
-    path, before = new_run_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    path = new_run_dir(df.sparkSession, purpose)
+    with removing_shuffles(df.sparkSession):
         df.write.option("compression", compression).parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def id_fold(column: str, folds: int) -> Column:
