@@ -14,12 +14,10 @@ The ids by rank are a table of their own beside them.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-import sys
-import types
-import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +30,10 @@ from tavola.llm.texts import read_table, runs_of, saved
 from tavola.session import new_run_dir
 
 END_ID = 2
-MOST_CACHED = 250_000
 BLOCK_TOKENS = 1 << 18
-PIECE_BYTES = 1 << 22
-# Letters that lower-casing maps one to one, and marks that the tokenizers split from them.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PIECE_BYTES = 1 << 24
+# Letters that lower-casing maps one to one, and a run of symbols that tokenizers split from them.
+LETTERS_AND_SYMBOLS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<symbols>[!-/:-@\[-`{-~]*)$"
 # Bytes of each of the four ranks that a control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
 BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
@@ -44,10 +41,11 @@ BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids
 
 
 class WordEncoder:
-    """Encodes texts word by word, which gives the same ids as whole texts for tokenizers that drop white space.
+    """Encodes texts word by word, for tokenizers that drop white space and mark the ends of words.
 
-    Words seen before are looked up.  The ids of letters followed by ordinary
-    punctuation are put together from those of both parts.
+    Such a tokenizer gives a text the ids of its words, and letters followed by ordinary
+    symbols those of both parts.  So each different run of letters and each run of symbols
+    is encoded once per batch of texts, all runs of letters in one go.
     """
 
     def __init__(self, definition: str):
@@ -55,41 +53,53 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.cached: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in self.cached]
-        if len(self.cached) + len(new) > MOST_CACHED:
-            self.cached, new = {}, list(dict.fromkeys(words))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.cached.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-
-    def of_words(self, words: list[str]) -> list[bytes]:
-        parts = [(m[1].lower(), m[2]) if (m := PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
-        self._ids([p for pair in parts for p in pair])
-        return [self.cached[a] + self.cached[b] for a, b in parts]
+        suffix = json.loads(definition)["model"]["end_of_word_suffix"]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _of_letters(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one row and how many each run of letters has."""
+        encoded = self.tokenizer.encode_batch_fast(["\n".join(runs.to_pylist())], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, "<u4")
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def _of_others(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64, len(encoded))
+
+    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of ids with two spans in it for each word, one after the other: their starts and lengths, two columns each."""
+        parts = pc.extract_regex(words, LETTERS_AND_SYMBOLS)
+        plain = parts.is_valid()
+        letters = pc.utf8_lower(pc.struct_field(parts, "letters").filter(plain)).dictionary_encode()
+        rest = pc.if_else(plain, pc.struct_field(parts, "symbols"), words).dictionary_encode()
+        (first_ids, first), (rest_ids, other) = self._of_letters(letters.dictionary), self._of_others(rest.dictionary)
+        starts, lengths = np.zeros((len(words), 2), np.int64), np.zeros((len(words), 2), np.int64)
+        codes, rows = letters.indices.to_numpy(), plain.to_numpy(zero_copy_only=False)
+        starts[rows, 0], lengths[rows, 0] = (np.cumsum(first) - first)[codes], first[codes]
+        codes = rest.indices.to_numpy()
+        starts[:, 1], lengths[:, 1] = (np.cumsum(other) - other)[codes] + len(first_ids), other[codes]
+        return np.concatenate([first_ids, rest_ids]), starts, lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one row, and each text's start with the end appended; null is empty."""
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
         flat = words.flatten().dictionary_encode()
-        ids = self.of_words(flat.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table, first = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(lengths) - lengths
-        codes = flat.indices.to_numpy()
+        ids, starts, lengths = self.of_words(flat.dictionary)
+        # Each different word's ids stand in one piece, so that an occurrence is a single span to copy.
+        table = ids[spans(starts.ravel(), lengths.ravel())]
+        lengths = lengths.sum(1)
+        starts, codes = np.cumsum(lengths) - lengths, flat.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(lengths[codes])])
-        gathered = table[np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], lengths[codes])]
         offsets = words.offsets.to_numpy()
-        return gathered, ends[offsets - offsets[0]]
+        return table[spans(starts[codes], lengths[codes])], ends[offsets - offsets[0]]
 
 
-def worker_encoder(definition: str) -> WordEncoder:
-    """The encoder of this Python worker, whose looked-up words later tasks use again."""
-    kept = sys.modules.setdefault("tavola_word_encoders", types.ModuleType("tavola_word_encoders"))
-    name = f"encoder_{zlib.crc32(definition.encode())}"
-    if not hasattr(kept, name):
-        setattr(kept, name, WordEncoder(definition))
-    return getattr(kept, name)
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all spans, one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -127,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     spark = docs.sparkSession
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition)
+        encoder = WordEncoder(definition)
         for batch in batches:
             texts = batch["text"].fill_null("")
             sizes = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
