@@ -1,10 +1,9 @@
 """Batch jobs that compute the analyses end to end and write every answer.
 
 Each job validates the tables it reads before computing anything, writes each
-result to its own folder under the output folder, and reports the rows
-written.  A new answer is written beside the previous one and published once it is
-complete: readers (:func:`read_result`) see one or the other, never a partial
-or doubled one, and a rerun replaces it whole.  Without an output folder, the
+result to its own folder under the output folder (:func:`result_path`), and
+reports the rows written.  A rerun replaces an answer only once the new one is
+complete, so readers never find a partial or doubled one.  Without an output folder, the
 answers of a source folder always go to the same place in the shared folder.
 Results are computed from the source tables with no cached
 state, so a lost executor only costs the recomputation of its tasks.
@@ -12,13 +11,10 @@ state, so a lost executor only costs the recomputation of its tasks.
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +23,6 @@ from tavola.plans import delivery, guests, ingredients, loyalty, orders, pricing
 from tavola.session import source_dir
 from tavola.sources.tables import TABLE_NAMES, Tables, load_tables
 
-PUBLISHED_SCHEMA = "version string, published_at long, columns string"
-
 Result = tuple[str, Callable[..., DataFrame], tuple[str, ...]]
 
 LOYALTY_RESULTS: tuple[Result, ...] = (
@@ -136,26 +130,28 @@ RUN_PRICING_ANALYSIS_SQL = _run_sql(PRICING_RESULTS)
 RUN_ALL_ANALYSES_SQL = _run_sql(ALL_RESULTS)
 
 
-def write_result(df: DataFrame, path: str) -> int:
-    """Write ``df`` whole as the new answer at ``path`` and return its number of rows.
+def write_result(df: DataFrame, output_dir: str, name: str, order: Sequence[str] = ()) -> int:
+    """Write ``df`` whole as the table ``name`` under ``output_dir`` and return its number of rows.
 
-    The rows go to a folder of their own.  Only when they are complete does one
-    small row under ``<path>/published`` make them the answer, so a write that
-    stops half-way leaves the previous answer as it was.
+    Each table is a partition of the output folder.  Spark replaces a partition only
+    once all new rows are written, so a write that stops half-way leaves the
+    previous answer as it was, and nothing of it remains after a complete one.
+    ``order`` sorts the files by these columns.
     """
-    spark, version = df.sparkSession, uuid.uuid4().hex
-    df.write.parquet(f"{path}/{version}")
-    count = spark.read.schema(df.schema).parquet(f"{path}/{version}").count()
-    (spark.createDataFrame([(version, time.time_ns(), df.schema.json())], PUBLISHED_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(f"{path}/published"))
-    return count
+    written = Observation()
+    rows = df.withColumn("table", F.lit(name)).observe(written, F.count(F.lit(1)).alias("n"))
+    if order:
+        rows = rows.orderBy("table", *order)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table").parquet(output_dir))
+    if not written.get["n"]:
+        # No rows touch no partition; an empty table has nothing that could be half written.
+        df.limit(0).write.mode("overwrite").parquet(result_path(output_dir, name))
+    return written.get["n"]
 
 
-def read_result(spark: SparkSession, path: str) -> DataFrame:
-    """The answer last published at ``path``."""
-    published = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{path}/published")
-    last = published.orderBy(F.desc("published_at")).first()
-    return spark.read.schema(T.StructType.fromJson(json.loads(last["columns"]))).parquet(f"{path}/{last['version']}")
+def result_path(output_dir: str, name: str) -> str:
+    """Where the table ``name`` lies; ``spark.read.parquet`` opens it."""
+    return f"{output_dir}/table={name}"
 
 
 def _tables_needed(results: Sequence[Result]) -> tuple[str, ...]:
@@ -176,7 +172,7 @@ def run_results(spark: SparkSession, tables: Tables, results: Sequence[Result],
         name, analysis, inputs = result
         spark.sparkContext.setJobDescription(f"tavola result {name}")
         answer = analysis(*(tables[t] for t in inputs))
-        return name, write_result(answer, f"{output_dir}/{name}")
+        return name, write_result(answer, output_dir, name)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(compute, results))
@@ -219,37 +215,37 @@ def run_pricing_analysis(spark: SparkSession, folder: str, output_dir: str | Non
 def run_all_analyses(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Validate all nine tables, run every analysis of both businesses and write each answer.
 
-    Writes each result to ``<output_dir>/<result>`` and the row counts to
-    ``<output_dir>/run_summary``; returns the summary (46 rows).
+    Writes each result to a folder of its own and the row counts to the table
+    ``run_summary``; returns the summary (46 rows).
     """
     output_dir = output_dir or source_dir(spark, "all", folder)
     tables = load_tables(spark, folder)
     summary = run_results(spark, tables, ALL_RESULTS, output_dir)
-    write_result(summary.coalesce(1), f"{output_dir}/run_summary")
-    return read_result(spark, f"{output_dir}/run_summary")
+    write_result(summary.coalesce(1), output_dir, "run_summary")
+    return spark.read.parquet(result_path(output_dir, "run_summary"))
 
 
 # ---------------------------------------------------------------- single-step writers
 
 def write_clean_order_lines(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Write the cleaned order lines to ``<output_dir>/clean_order_lines``."""
+    """Write the cleaned order lines to the table ``clean_order_lines``."""
     lines = load_tables(spark, folder, ("customer_orders",))["customer_orders"]
     return _summary(spark, [("clean_order_lines",
-                             write_result(clean_order_lines(lines), f"{output_dir}/clean_order_lines"))])
+                             write_result(clean_order_lines(lines), output_dir, "clean_order_lines"))])
 
 
 def write_clean_deliveries(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Write parsed courier orders and a quarantine of their unreadable values.
 
-    ``<output_dir>/clean_deliveries`` holds one typed row per courier order;
-    ``<output_dir>/unreadable_delivery_values`` one row per unreadable value
+    the table ``clean_deliveries`` holds one typed row per courier order;
+    the table ``unreadable_delivery_values`` one row per unreadable value
     with ``order_id, column_name, original_text``.
     """
     runs = load_tables(spark, folder, ("runner_orders",))["runner_orders"]
     return _summary(spark, [
-        ("clean_deliveries", write_result(clean_deliveries(runs), f"{output_dir}/clean_deliveries")),
+        ("clean_deliveries", write_result(clean_deliveries(runs), output_dir, "clean_deliveries")),
         ("unreadable_delivery_values",
-         write_result(unreadable_delivery_values(runs), f"{output_dir}/unreadable_delivery_values")),
+         write_result(unreadable_delivery_values(runs), output_dir, "unreadable_delivery_values")),
     ])
 
 
@@ -259,23 +255,23 @@ def write_order_line_quarantine(spark: SparkSession, folder: str, output_dir: st
     kept, quarantined = quality.split_order_lines(t["customer_orders"], t["pizza_names"],
                                                   t["pizza_toppings"])
     return _summary(spark, [
-        ("order_lines_kept", write_result(kept, f"{output_dir}/order_lines_kept")),
-        ("order_lines_quarantine", write_result(quarantined, f"{output_dir}/order_lines_quarantine")),
+        ("order_lines_kept", write_result(kept, output_dir, "order_lines_kept")),
+        ("order_lines_quarantine", write_result(quarantined, output_dir, "order_lines_quarantine")),
     ])
 
 
 def write_check_order_references(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Write the data-quality report to ``<output_dir>/check_order_references``."""
+    """Write the data-quality report to the table ``check_order_references``."""
     t = load_tables(spark, folder)
     report = quality.check_order_references(*(t[name] for name in (
         "purchases", "menu", "members", "customer_orders", "runner_orders", "runners",
         "pizza_names", "pizza_recipes", "pizza_toppings")))
     return _summary(spark, [("check_order_references",
-                             write_result(report.coalesce(1), f"{output_dir}/check_order_references"))])
+                             write_result(report.coalesce(1), output_dir, "check_order_references"))])
 
 
 def write_guest_loyalty_profile(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Write guest profiles to ``<output_dir>/guest_loyalty_profile``, range-partitioned and sorted by guest.
+    """Write guest profiles to the table ``guest_loyalty_profile``, range-partitioned and sorted by guest.
 
     Sorted files carry tight min/max statistics per guest range, so a lookup
     by ``customer_id`` reads only the row groups that can hold it.
@@ -283,15 +279,14 @@ def write_guest_loyalty_profile(spark: SparkSession, folder: str, output_dir: st
     t = load_tables(spark, folder, ("purchases", "menu", "members"))
     profile = loyalty.guest_loyalty_profile(t["purchases"], t["menu"], t["members"])
     return _summary(spark, [("guest_loyalty_profile",
-                             write_result(profile.orderBy("customer_id"),
-                                          f"{output_dir}/guest_loyalty_profile"))])
+                             write_result(profile, output_dir, "guest_loyalty_profile", order=["customer_id"]))])
 
 
 def write_order_receipts(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
-    """Write one receipt per delivered order to ``<output_dir>/order_receipts``."""
+    """Write one receipt per delivered order to the table ``order_receipts``."""
     t = load_tables(spark, folder, ("customer_orders", "runner_orders", "pizza_names"))
     receipts = pricing.order_receipts(t["customer_orders"], t["runner_orders"], t["pizza_names"])
-    return _summary(spark, [("order_receipts", write_result(receipts, f"{output_dir}/order_receipts"))])
+    return _summary(spark, [("order_receipts", write_result(receipts, output_dir, "order_receipts"))])
 
 
 def write_purchases_with_membership(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
@@ -299,7 +294,7 @@ def write_purchases_with_membership(spark: SparkSession, folder: str, output_dir
     t = load_tables(spark, folder, ("purchases", "menu", "members"))
     rows = loyalty.purchases_with_membership(t["purchases"], t["menu"], t["members"])
     return _summary(spark, [("purchases_with_membership",
-                             write_result(rows, f"{output_dir}/purchases_with_membership"))])
+                             write_result(rows, output_dir, "purchases_with_membership"))])
 
 
 def write_recovered_guest_codes(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
@@ -308,9 +303,9 @@ def write_recovered_guest_codes(spark: SparkSession, folder: str, output_dir: st
     purchases = t["purchases"]
     return _summary(spark, [
         ("corrected_purchases",
-         write_result(guests.corrected_purchases(purchases, t["members"]), f"{output_dir}/corrected_purchases")),
+         write_result(guests.corrected_purchases(purchases, t["members"]), output_dir, "corrected_purchases")),
         ("recover_guest_codes",
-         write_result(guests.recover_guest_codes(purchases, t["menu"], t["members"]), f"{output_dir}/recover_guest_codes")),
+         write_result(guests.recover_guest_codes(purchases, t["menu"], t["members"]), output_dir, "recover_guest_codes")),
     ])
 
 
@@ -321,7 +316,7 @@ def _written(writer: Callable[[SparkSession, str, str], DataFrame], table: str,
     def job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
         output_dir = output_dir or source_dir(spark, "tables", folder)
         writer(spark, folder, output_dir)
-        rows = read_result(spark, f"{output_dir}/{table}")
+        rows = spark.read.parquet(result_path(output_dir, table))
         return rows.orderBy(*order) if order else rows
 
     job.__name__ = job.__qualname__ = f"{table}_job"
@@ -355,5 +350,5 @@ __all__ = [
     "run_ingredient_analysis", "run_loyalty_analysis", "run_order_metrics", "run_pricing_analysis",
     "run_results", "write_check_order_references", "write_clean_deliveries",
     "write_clean_order_lines", "write_guest_loyalty_profile", "write_order_line_quarantine",
-    "write_order_receipts", "write_purchases_with_membership", "write_recovered_guest_codes", "write_result",
+    "result_path", "write_order_receipts", "write_purchases_with_membership", "write_recovered_guest_codes", "write_result",
 ]

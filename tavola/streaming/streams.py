@@ -4,10 +4,12 @@ Each stream reads a table folder as a file stream (new Parquet files are new
 rows), joins fixed lookup tables as static DataFrames, and keeps its totals in
 Spark's fault-tolerant state store.  The checkpoint folder records which files
 were consumed and the state after each micro-batch, so a restart after a stop
-resumes exactly where it left off: no row is lost or counted twice.
+resumes exactly where it left off: no row is lost or counted twice.  A file that
+was changed after it was read stops the stream with an error, since its old rows
+are in the totals.
 
-Each micro-batch writes the complete current totals over the output folder
-(``foreachBatch`` in overwrite mode).  Replaying a batch after a failure
+Each micro-batch replaces the table of totals once the new ones are complete, so
+readers always find a whole one.  Replaying a batch after a failure
 rewrites the same totals, so the output is exactly-once as well.  Late rows
 simply update their group; no watermark drops them, and the state stays
 bounded because every key space here is bounded (toppings, couriers, guests,
@@ -19,17 +21,21 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tavola.functions.lists import valid_ids
 from tavola.operators.cleaning import delivery_flags
+from tavola.plans.jobs import result_path, write_result
 from tavola.session import source_dir
 from tavola.sources.tables import SCHEMAS, conform, load_tables
 
 
+TOTALS = "totals"
+
+
 def stream_source_path(folder: str, name: str) -> str:
     """A path pattern matching ``<folder>/<name>.parquet`` whether it is one file or a folder.
 
@@ -80,17 +86,48 @@ def runner_deliveries(runs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- running
 
-def start_totals(totals: DataFrame, output_path: str, checkpoint_path: str,
+class ChangedInputError(ValueError):
+    """A file that a stream has already read holds other rows now."""
+
+
+def refuse_changed_files(spark: SparkSession, source_path: str, checkpoint_path: str) -> None:
+    """Raise :class:`ChangedInputError` if a file that the checkpoint knows was written again since it was read.
+
+    The checkpoint logs each file with its time of change; both lists stay in Spark.
+    """
+    log = f"{checkpoint_path}/sources/0"
+    if not _exists(spark, log):
+        return
+    read = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("file")).select(
+        _plain_path(F.col("file.path")).alias("path"), "file.timestamp").where("path IS NOT NULL").distinct()
+    present = spark.read.format("binaryFile").load(source_path).select(
+        _plain_path(F.col("_metadata.file_path")).alias("path"), F.unix_millis("_metadata.file_modification_time").alias("changed"))
+    changed = read.join(present, "path").where("changed != timestamp").select("path").first()
+    if changed:
+        raise ChangedInputError(f"{changed['path']} was changed after it was read; start again with a new checkpoint folder")
+
+
+def _plain_path(path: Column) -> Column:
+    """A file's path with one slash after the scheme; Spark writes ``file:/`` in some places and ``file:///`` in others."""
+    return F.regexp_replace(path, "^([a-z0-9]+:)/+", "$1/")
+
+
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def start_totals(totals: DataFrame, output_dir: str, checkpoint_path: str,
                  available_now: bool = True, processing_time: str | None = None,
                  query_name: str | None = None) -> StreamingQuery:
-    """Start a stream that keeps the complete ``totals`` in ``output_path``.
+    """Start a stream that keeps the complete ``totals`` in the table ``totals`` under ``output_dir``.
 
     ``available_now=True`` processes everything present and stops;
     otherwise the stream triggers every ``processing_time`` (default 1 minute).
     """
 
     def replace_totals(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        write_result(batch, output_dir, TOTALS)
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(replace_totals)
               .option("checkpointLocation", checkpoint_path))
@@ -103,22 +140,15 @@ def start_totals(totals: DataFrame, output_path: str, checkpoint_path: str,
     return writer.start()
 
 
-def _read_totals(spark: SparkSession, output_path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(output_path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def _run_to_end(spark: SparkSession, totals: DataFrame, schema: T.StructType, run_dir: str,
+def _run_to_end(spark: SparkSession, folder: str, table: str, totals: DataFrame, schema: T.StructType, purpose: str,
                 output_dir: str | None, checkpoint_dir: str | None) -> DataFrame:
-    output_path = output_dir or f"{run_dir}/output"
-    checkpoint_path = checkpoint_dir or f"{run_dir}/checkpoint"
-    query = start_totals(totals, output_path, checkpoint_path, available_now=True)
-    query.awaitTermination()
-    return _read_totals(spark, output_path, schema)
+    run_dir = source_dir(spark, purpose, folder)
+    output_dir, checkpoint_path = output_dir or f"{run_dir}/output", checkpoint_dir or f"{run_dir}/checkpoint"
+    refuse_changed_files(spark, stream_source_path(folder, table), checkpoint_path)
+    start_totals(totals, output_dir, checkpoint_path).awaitTermination()
+    if not _exists(spark, result_path(output_dir, TOTALS)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(result_path(output_dir, TOTALS))
 
 
 EXTRAS_COUNTS_SCHEMA = T.StructType([T.StructField("topping_name", T.StringType()),
@@ -138,8 +168,7 @@ def stream_extras_counts(spark: SparkSession, folder: str, output_dir: str | Non
     """Stream the order lines of ``folder`` into extras counts per topping; return the totals."""
     toppings = load_tables(spark, folder, ("pizza_toppings",))["pizza_toppings"]
     totals = extras_counts(read_stream(spark, folder, "customer_orders"), toppings)
-    return _run_to_end(spark, totals, EXTRAS_COUNTS_SCHEMA, source_dir(spark, "stream-extras", folder), output_dir,
-                       checkpoint_dir)
+    return _run_to_end(spark, folder, "customer_orders", totals, EXTRAS_COUNTS_SCHEMA, "stream-extras", output_dir, checkpoint_dir)
 
 
 def stream_guest_spend(spark: SparkSession, folder: str, output_dir: str | None = None,
@@ -147,27 +176,26 @@ def stream_guest_spend(spark: SparkSession, folder: str, output_dir: str | None
     """Stream the purchases of ``folder`` into spend per guest; return the totals."""
     menu = load_tables(spark, folder, ("menu",))["menu"]
     totals = guest_spend(read_stream(spark, folder, "purchases"), menu)
-    return _run_to_end(spark, totals, GUEST_SPEND_SCHEMA, source_dir(spark, "stream-spend", folder), output_dir,
-                       checkpoint_dir)
+    return _run_to_end(spark, folder, "purchases", totals, GUEST_SPEND_SCHEMA, "stream-spend", output_dir, checkpoint_dir)
 
 
 def stream_hourly_line_volume(spark: SparkSession, folder: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """Stream the order lines of ``folder`` into line counts per clock hour; return the totals."""
     totals = hourly_line_volume(read_stream(spark, folder, "customer_orders"))
-    return _run_to_end(spark, totals, HOURLY_SCHEMA, source_dir(spark, "stream-hourly", folder), output_dir, checkpoint_dir)
+    return _run_to_end(spark, folder, "customer_orders", totals, HOURLY_SCHEMA, "stream-hourly", output_dir, checkpoint_dir)
 
 
 def stream_runner_deliveries(spark: SparkSession, folder: str, output_dir: str | None = None,
                              checkpoint_dir: str | None = None) -> DataFrame:
     """Stream the courier orders of ``folder`` into per-courier counts; return the totals."""
     totals = runner_deliveries(read_stream(spark, folder, "runner_orders"))
-    return _run_to_end(spark, totals, RUNNER_SCHEMA, source_dir(spark, "stream-runners", folder), output_dir, checkpoint_dir)
+    return _run_to_end(spark, folder, "runner_orders", totals, RUNNER_SCHEMA, "stream-runners", output_dir, checkpoint_dir)
 
 
 __all__ = [
-    "SCHEMAS", "extras_counts", "guest_spend", "hourly_line_volume", "read_stream",
-    "runner_deliveries", "start_totals", "stream_extras_counts", "stream_guest_spend",
+    "SCHEMAS", "ChangedInputError", "extras_counts", "guest_spend", "hourly_line_volume", "read_stream",
+    "refuse_changed_files", "runner_deliveries", "start_totals", "stream_extras_counts", "stream_guest_spend",
     "stream_hourly_line_volume", "stream_runner_deliveries", "stream_source_path",
 ]
 

@@ -15,7 +15,7 @@ def test_pricing_run_writes_each_answer_once(spark, data_dir, scratch_dir):
                      "revenue_with_extras_per_line": 1, "net_profit": 1}
     again = {r.result: r.row_count for r in jobs.run_pricing_analysis(spark, folder, out).collect()}
     assert again == first
-    assert jobs.read_result(spark, f"{out}/net_profit").count() == 1
+    assert spark.read.parquet(jobs.result_path(out, "net_profit")).count() == 1
 
 
 def test_group_sizes():
@@ -34,7 +34,7 @@ def test_single_step_writers(spark, data_dir, scratch_dir):
                   for r in jobs.write_clean_deliveries(spark, folder, out).collect()}
     runs = load_tables(spark, folder, ("runner_orders",))["runner_orders"]
     assert deliveries["clean_deliveries"] == runs.count()
-    bad = jobs.read_result(spark, f"{out}/unreadable_delivery_values")
+    bad = spark.read.parquet(jobs.result_path(out, "unreadable_delivery_values"))
     assert bad.columns == ["order_id", "column_name", "original_text"]
     assert set(r.column_name for r in bad.select("column_name").distinct().collect()) <= {
         "pickup_time", "distance", "duration"}
@@ -80,14 +80,20 @@ def test_narrow_integers_are_widened(spark, data_dir, scratch_dir):
 
 
 def test_a_write_that_stops_keeps_the_previous_answer(spark, scratch_dir):
-    path = f"{scratch_dir}/answer"
-    jobs.write_result(spark.range(10), path)
+    def stored():
+        return spark.read.parquet(jobs.result_path(scratch_dir, "answer"))
+
+    assert jobs.write_result(spark.range(10), scratch_dir, "answer") == 10
     with pytest.raises(Exception, match="made to stop"):
         jobs.write_result(spark.range(100, numPartitions=4).select(
-            F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("made to stop")).cast("long")).alias("id")), path)
-    assert jobs.read_result(spark, path).count() == 10
-    jobs.write_result(spark.range(3), path)
-    assert jobs.read_result(spark, path).count() == 3
+            F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error(F.lit("made to stop")).cast("long")).alias("id")), scratch_dir, "answer")
+    assert stored().count() == 10 and stored().columns == ["id"]
+    assert jobs.write_result(spark.range(3), scratch_dir, "answer") == 3
+    assert stored().count() == 3
+    every_file = spark.read.option("recursiveFileLookup", "true").parquet(scratch_dir)
+    assert every_file.count() == 3
+    assert jobs.write_result(spark.range(0), scratch_dir, "answer") == 0
+    assert stored().count() == 0 and stored().columns == ["id"]
 
 
 @pytest.mark.parametrize("job, tables", [
@@ -101,5 +107,5 @@ def test_a_write_that_stops_keeps_the_previous_answer(spark, scratch_dir):
 ])
 def test_jobs_write_their_tables(spark, data_dir, scratch_dir, job, tables):
     rows = job(spark, f"{data_dir}/sf0.001", scratch_dir)
-    sizes = {name: jobs.read_result(spark, f"{scratch_dir}/{name}").count() for name in tables}
+    sizes = {name: spark.read.parquet(jobs.result_path(scratch_dir, name)).count() for name in tables}
     assert rows.count() in sizes.values() and all(sizes.values())

@@ -1,8 +1,12 @@
 """Streams resume after a stop without losing or double-counting rows."""
 
+import os
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
-from tavola.plans import delivery, loyalty
+from tavola.plans import delivery, jobs, loyalty
 from tavola.sources.tables import load_tables, table_path
 from tavola.streaming import streams
 
@@ -56,3 +60,20 @@ def test_extras_stream_top_row_matches_batch(spark, data_dir, scratch_dir):
     top = counts.orderBy(F.col("count").desc(), F.lower("topping_name"), "topping_name").first()
     batch = ingredients.most_common_extra(source["customer_orders"], source["pizza_toppings"]).first()
     assert tuple(top) == tuple(batch)
+
+
+def test_a_changed_input_file_stops_the_stream(spark, data_dir, scratch_dir):
+    _, folder = _stage(spark, data_dir, scratch_dir, ("purchases", "menu"))
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    streams.stream_guest_spend(spark, folder, out, ck)
+    file = next(Path(table_path(folder, "purchases")).glob("part-*.parquet"))
+    os.utime(file, (2_000_000_000, 2_000_000_000))
+    with pytest.raises(streams.ChangedInputError, match="was changed after it was read"):
+        streams.stream_guest_spend(spark, folder, out, ck)
+
+
+def test_readers_find_whole_totals_after_every_batch(spark, data_dir, scratch_dir):
+    _, folder = _stage(spark, data_dir, scratch_dir, ("purchases", "menu"))
+    totals = streams.stream_guest_spend(spark, folder, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    stored = spark.read.parquet(jobs.result_path(f"{scratch_dir}/out", "totals"))
+    assert sorted(stored.collect(), key=str) == sorted(totals.collect(), key=str)
