@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tavola.session import new_run_dir
 from tavola.sources.tables import load_tables
 
 
@@ -25,3 +26,10 @@ def job_of(analysis: Callable[..., DataFrame], *tables: str, **params) -> Callab
     job.__doc__ = (f"Read {', '.join(tables)} from a folder and run "
                    f"``{analysis.__name__}``.\n\n{analysis.__doc__ or ''}")
     return job
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared storage and read it back, so later steps need not compute it again."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

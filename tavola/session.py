@@ -67,3 +67,9 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 def source_dir(spark: SparkSession, purpose: str, source: str) -> str:
     """The folder under :func:`shared_dir` that belongs to one job over one source folder, the same in every run."""
     return f"{shared_dir(spark)}/tavola-{purpose}-{zlib.crc32(source.rstrip('/').encode()):08x}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists, in any storage that Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tavola.functions.lists import valid_ids
 from tavola.operators.cleaning import delivery_flags
 from tavola.plans.jobs import result_path, write_result
-from tavola.session import source_dir
+from tavola.session import path_exists, source_dir
 from tavola.sources.tables import SCHEMAS, conform, load_tables
 
 
@@ -96,7 +96,7 @@ def refuse_changed_files(spark: SparkSession, source_path: str, checkpoint_path:
     The checkpoint logs each file with its time of change; both lists stay in Spark.
     """
     log = f"{checkpoint_path}/sources/0"
-    if not _exists(spark, log):
+    if not path_exists(spark, log):
         return
     read = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("file")).select(
         _plain_path(F.col("file.path")).alias("path"), "file.timestamp").where("path IS NOT NULL").distinct()
@@ -112,11 +112,6 @@ def _plain_path(path: Column) -> Column:
     return F.regexp_replace(path, "^([a-z0-9]+:)/+", "$1/")
 
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 def start_totals(totals: DataFrame, output_dir: str, checkpoint_path: str,
                  available_now: bool = True, processing_time: str | None = None,
                  query_name: str | None = None) -> StreamingQuery:
@@ -146,7 +141,7 @@ def _run_to_end(spark: SparkSession, folder: str, table: str, totals: DataFrame,
     output_dir, checkpoint_path = output_dir or f"{run_dir}/output", checkpoint_dir or f"{run_dir}/checkpoint"
     refuse_changed_files(spark, stream_source_path(folder, table), checkpoint_path)
     start_totals(totals, output_dir, checkpoint_path).awaitTermination()
-    if not _exists(spark, result_path(output_dir, TOTALS)):
+    if not path_exists(spark, result_path(output_dir, TOTALS)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(result_path(output_dir, TOTALS))
 
