@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -228,9 +229,38 @@ def test_languages_are_told_apart(spark):
     assert language_id.keep_known_languages(table, models).count() == 2
 
 
-def test_code_lengths_are_those_of_a_distribution():
-    counts = np.random.default_rng(1).poisson(0.4, (5, 5, 5))
-    assert np.exp2(-language_id.code_lengths(counts)).sum(-1) == pytest.approx(np.ones((5, 5)))
+def context_shares(texts, context):
+    """The share of each lower-case byte after a context, worked out directly from all its shorter ones."""
+    shares = {b: 1 / 230 for b in range(256) if not 65 <= b <= 90}
+    for depth in range(len(context) + 1):
+        ending = context[len(context) - depth :]
+        seen = [t[k] for t in texts for k in range(depth, len(t)) if t[k - depth : k] == ending]
+        if seen:
+            left = sum(p for b, p in shares.items() if b not in seen)
+            escape = len(set(seen)) if left else 0
+            shares = {b: (seen.count(b) if b in seen else escape * p / left) / (len(seen) + escape) for b, p in shares.items()}
+    return shares
+
+
+def test_code_lengths_match_direct_partial_matching():
+    rng = random.Random(2)
+    texts = {k: ["".join(rng.choices(letters, k=300)).encode() for _ in range(5)] for k, letters in (("x", "aab cé"), ("y", "bbc ad"))}
+    models = language_id.grow_models(texts, least_share=0.01)
+    contexts, bits = {0: b""}, models.bits
+    known = {int(models.symbol_of[b]): bytes([b]) for b in range(255, -1, -1) if not 65 <= b <= 90 and models.symbol_of[b] < bits.shape[1] - 1}
+    for parent, row in enumerate(models.children):
+        contexts |= {int(child): known[s] + contexts[parent] for s, child in enumerate(row) if child}
+    assert max(map(len, contexts.values())) >= 3 and len(contexts) == len(bits)
+    for node in rng.sample(sorted(contexts), 12):
+        for k, language in enumerate(models.languages):
+            shares = context_shares(texts[language], contexts[node])
+            assert sum(shares.values()) == pytest.approx(1)
+            assert [2.0 ** -bits[node, models.symbol_of[b], k] for b in shares] == pytest.approx(list(shares.values()), rel=1e-4)
+    text = b"Abca\xc3\xa9 Z"
+    lengths, _ = language_id.texts_code_lengths(models, pa.array([text.decode(), None, "c"]))
+    deepest = [max((c for c in contexts.values() if text[:k].lower().endswith(c)), key=len) for k in range(len(text))]
+    expected = -sum(math.log2(context_shares(texts["y"], c)[b]) for c, b in zip(deepest, text.lower()))
+    assert lengths[0, 1] == pytest.approx(expected, rel=1e-4) and lengths[1].tolist() == [0, 0]
 
 
 def test_interaction_of_two_terms_is_learned(spark):
