@@ -42,6 +42,11 @@ def hashed_terms(word: str) -> list[int]:
     return [zlib.crc32(t.encode()) % HASHED_TERMS for t in terms]
 
 
+def text_terms(text: str | None) -> np.ndarray:
+    """All different terms of a whole text, in order."""
+    return np.unique([t for w in set((text or "").encode().split()) for t in hashed_terms(w.decode())]).astype(np.int64)
+
+
 def weighty_terms(texts: pa.Array, column: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of text and column, each once, for the terms that carry weight."""
     words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
@@ -71,17 +76,16 @@ def scores(model: ToxicityModel, text: np.ndarray, column: np.ndarray, texts: in
     return 1 / (1 + np.exp(-np.clip(value, -40, 40)))
 
 
-def fit(texts: list[str], toxic: np.ndarray, factors: int = 4, most_terms: int = 4096, chance_terms: int = 100,
+def fit(texts: list[np.ndarray], toxic: np.ndarray, factors: int = 4, chance_terms: int = 100,
         rounds: int = 300, rate: float = 0.05, shrink: float = 1e-4) -> ToxicityModel:
-    """Fit the machine to labelled texts.
+    """Fit the machine to labelled texts, given as their terms (:func:`text_terms`).
 
-    Only terms whose presence goes with the label enter it: those with the
-    highest log-likelihood ratio, and only as high as no more than about
-    ``chance_terms`` of all terms would reach if none had to do with the label.
+    Every term whose presence goes with the label enters it: those whose
+    log-likelihood ratio is so high that no more than about ``chance_terms`` of all
+    terms would reach it if none had to do with the label.
     """
-    found = [np.unique([t for w in set(text.split()) for t in hashed_terms(w)]).astype(np.int64) for text in texts]
-    row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    term = np.concatenate([np.zeros(0, np.int64), *found])
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts]).astype(np.int64)
+    term = np.concatenate([np.zeros(0, np.int64), *texts])
     kinds, place = np.unique(term, return_inverse=True)
     hits = np.stack([np.bincount(place, toxic[row] == k, len(kinds)) for k in (0, 1)])
     sizes = np.array([[np.sum(toxic == 0)], [np.sum(toxic == 1)]], float)
@@ -89,9 +93,8 @@ def fit(texts: list[str], toxic: np.ndarray, factors: int = 4, most_terms: int =
     missing, expected_missing = sizes - hits, sizes - expected
     evidence = 2 * sum(np.where(n > 0, n * np.log(np.maximum(n, 1e-9) / np.maximum(e, 1e-9)), 0).sum(0)
                        for n, e in ((hits, expected), (missing, expected_missing)))
-    chosen = np.argsort(-evidence, kind="stable")[:most_terms]
     odds = np.log(max(3.0, len(kinds) / chance_terms))
-    chosen = np.sort(chosen[evidence[chosen] >= 2 * odds - np.log(np.pi * odds)])
+    chosen = np.flatnonzero(evidence >= 2 * odds - np.log(np.pi * odds))
     used = np.isin(place, chosen)
     row, column = row[used], np.searchsorted(chosen, place[used])
     model = ToxicityModel({int(t): k for k, t in enumerate(kinds[chosen])}, 0.0, np.zeros(len(chosen)),
@@ -110,22 +113,26 @@ def fit(texts: list[str], toxic: np.ndarray, factors: int = 4, most_terms: int =
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, documents_per_label: int = 4000, longest: int = 20_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, documents_per_label: int = 4000) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``.  About ``documents_per_label`` documents
-    of either label are drawn by a hash of their id; of these, texts above
-    ``longest`` characters are left out.  Without any labelled text every score is one half.
+    of either label are drawn by a hash of their id and read whole; only the numbers of
+    their terms leave the tasks.  Without any labelled text every score is one half.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic") == 1, documents_per_label / sizes.get(1, 1)).otherwise(documents_per_label / sizes.get(0, 1))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
-    texts = docs.where(F.length("text") <= longest).select("doc_id", "text")
+
+    @F.arrow_udf("array<long>")
+    def terms(texts: pa.Array) -> pa.Array:
+        return pa.array([text_terms(t) for t in texts.to_pylist()], pa.list_(pa.int64()))
+
     # The sample's size is bounded by the parameters, so it can be sent to every task.
-    rows = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"], r["toxic"]))
-    return fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], float))
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    rows = sorted((r["doc_id"], r["terms"], r["toxic"]) for r in texts.select("doc_id", terms("text").alias("terms"), "toxic").collect())
+    return fit([np.array(t, np.int64) for _, t, _ in rows], np.array([y for _, _, y in rows], float))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:

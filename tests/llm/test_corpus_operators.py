@@ -270,12 +270,33 @@ def test_interaction_of_two_terms_is_learned(spark):
     texts = [" ".join(rng.choices(filler, k=12)) + f" {a} {b}" for k in range(400)
              for a, b in [(("dullard", "plain")[k % 2], ("northerners", "weather")[k // 2 % 2])]]
     toxic = np.array([float("dullard" in t and "northerners" in t) for t in texts])
-    model = toxicity.fit(texts[:300], toxic[:300], rounds=800)
+    model = toxicity.fit(list(map(toxicity.text_terms, texts[:300])), toxic[:300], rounds=800)
     table = spark.createDataFrame([(t, float(y)) for t, y in zip(texts[300:], toxic[300:])] + [(None, 0.0), ("", 0.0)], "text string, toxic double")
     found = table.select("toxic", toxicity.toxicity_of(table["text"], model).alias("score")).collect()
     assert np.mean([(r["score"] >= 0.5) == bool(r["toxic"]) for r in found]) > 0.95
 
 
+def test_scores_are_those_of_all_pairs_of_terms(spark):
+    """The factorization machine against the plain sum over every pair, on texts made up here."""
+    texts = ["You dullard, dullards!", "northern bread (dullard)", "bread", "", None, "music " * 50_000 + "dullard"]
+    terms = sorted({int(t) for text in texts for t in toxicity.text_terms(text)})[::2]
+    rng = np.random.default_rng(5)
+    model = toxicity.ToxicityModel({t: k for k, t in enumerate(terms)}, -0.3, rng.normal(size=len(terms)), rng.normal(size=(len(terms), 3)))
+    table = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    for row in table.select("n", toxicity.toxicity_of(table["text"], model).alias("score")).collect():
+        own = [model.column[int(t)] for t in toxicity.text_terms(texts[row["n"]]) if int(t) in model.column]
+        value = model.bias + sum(model.weights[a] for a in own) + sum(model.vectors[a] @ model.vectors[b] for a in own for b in own if a < b)
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-value)))
+
+
+def test_toxicity_learns_from_whole_long_texts(spark):
+    """Made-up texts whose only insult stands behind tens of thousands of harmless words."""
+    docs = spark.createDataFrame([(k, "music and bread " * 3000 + ("dullard" if k % 2 else "baker")) for k in range(40)], "doc_id long, text string")
+    model = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    found = docs.select("doc_id", toxicity.toxicity_of(docs["text"], model).alias("score")).collect()
+    assert all((r["score"] > 0.5) == (r["doc_id"] % 2 == 1) for r in found)
+
+
 def test_nearest_vectors_recall_and_ties(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(900, 16)) * rng.uniform(0.5, 2, (900, 1))
