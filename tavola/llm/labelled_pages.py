@@ -49,4 +49,17 @@ LABELLED_PAGES = [
     """<body data-main="1"><p>First we packed the books</p><p>Then the plates, each in its own sheet of newspaper.</p></body>""",
     """<body><div data-main="1"><h1>Plain page</h1><p>Two boxes and no names.</p><p>The first box holds the story, which goes on for a while and ends with a full stop.</p></div>
     <div><a href="/a">Next</a> <a href="/b">Previous</a></div></body>""",
+    """<body><div id="gdpr" class="gdpr-overlay consent-banner"><p>Your privacy matters to us. Choose which partners may store data.</p><a href="/pr">Settings</a></div>
+    <div class="topbar login-bar"><a href="/l">Log in</a></div><article class="entry" data-main="1"><h1>A map of the old mines</h1><p>The first shaft was sunk in 1780.</p>
+    <p>Two more followed, and by the end of the century half the valley worked below ground.</p><div class="signup-box subscribe-box" data-main="0"><p>Get our best stories by mail every week.</p></div>
+    <p>The last miner left in spring.</p><div class="author-bio byline-box" data-main="0"><p>She writes about the north.</p></div></article>
+    <div class="recommended more-stories"><h3>You may also like</h3><a href="/c">The copper road</a></div><div class="copyright legal">All rights reserved.</div></body>""",
+    """<body><div class="notification toast"><p>You have one new message.</p></div><div class="toolbar toc"><a href="#a">Part one</a></div>
+    <div class="body story" data-main="1"><h1>How the clock was mended</h1><p>Nobody had heard it strike for years.</p><p>A retired teacher took it apart on her kitchen table and found a single broken tooth.</p>
+    <div class="promo-box sponsor" data-main="0"><p>Watches from nine ninety nine.</p></div><div class="social share-buttons" data-main="0"><p>Tell your friends.</p></div></div>
+    <div class="signup register"><p>Create an account to read more.</p></div><div class="overlay paywall"><p>You have read your last free story.</p></div>
+    <div class="responses discussion replies"><p>My grandfather wound it every Sunday.</p></div><div class="pagination pager"><a href="/2">Older</a></div></body>""",
+    """<body><div class="warning announcement"><p>Our office is closed on Monday.</p></div><div class="post-content" data-main="1"><h2>Soup for ten</h2><p>Start with the onions.</p><p>Let them take colour slowly, and do not leave the pot alone.</p></div>
+    <div class="newsletter-signup mailing"><p>One recipe a week, no spam.</p></div><div class="gdpr privacy-notice"><p>By staying here you accept our terms.</p></div>
+    <div class="outbrain taboola sponsored-links"><p>Ten kitchens you must see.</p></div><div class="bottom credits"><p>Photos by the author.</p></div></body>""",
 ]

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from tavola.llm.labelled_pages import LABELLED_PAGES
 from tavola.llm.texts import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+# A quote opens a value only right after the equals sign; elsewhere, as in alt=Bob's, it is a character like others.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
+                    r"""((?:[^=>]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?)*+)(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))""")
 # Elements whose content is no markup and never text of the page; left open, they reach to its end.
 RAW = {"script", "style", "noscript", "title", "textarea", "iframe"}
 # Elements whose content is markup but no text of the page, unless they are left open.
@@ -52,8 +54,10 @@ class Page:
 def parse_page(source: str) -> Page:
     """Read a page as browsers do: elements left open, closed twice or cut off at the end are no errors."""
     page, open_, text, link, at = Page(), [0], [], False, 0
+    # How many elements of each tag are open, so that the open ones are searched only for a tag that is among them.
+    opened = Counter(["body"])
     # For each open element of SILENT, its tag and what was read before it; its end tag takes the page back to that.
-    silent: list[tuple[str, list[int], list[str], bool, int, int, int]] = []
+    silent: list[tuple[str, int, list[str], bool, int, int, int]] = []
 
     def end_block() -> None:
         block = " ".join("".join(text).split())
@@ -67,6 +71,10 @@ def parse_page(source: str) -> Page:
             if link:
                 page.linked[open_[-1]] += len(raw)
 
+    def end_elements(depth: int) -> None:
+        opened.subtract(page.tags[k] for k in open_[depth:])
+        del open_[depth:]
+
     while at < len(source):
         found = MARKUP.search(source, at)
         if not found:
@@ -85,7 +93,8 @@ def parse_page(source: str) -> Page:
             if closing:
                 last = max((k for k, (name, *_) in enumerate(silent) if name == tag), default=None)
                 if last is not None:
-                    _, open_, text[:], link, linked, elements, blocks = silent[last]
+                    _, depth, text[:], link, linked, elements, blocks = silent[last]
+                    end_elements(depth)
                     for column in (page.tags, page.attributes, page.parents, page.linked):
                         del column[elements:]
                     page.linked[open_[-1]] = linked
@@ -93,7 +102,7 @@ def parse_page(source: str) -> Page:
             elif not found[3].endswith("/"):
                 if tag in ("button", "select"):  # These never hold another one: it ends the first.
                     silent = [before for before in silent if before[0] != tag]
-                silent.append((tag, open_[:], text[:], link, page.linked[open_[-1]], len(page.tags), len(page.blocks)))
+                silent.append((tag, len(open_), text[:], link, page.linked[open_[-1]], len(page.tags), len(page.blocks)))
         elif tag in INLINE:
             if tag == "a":
                 link = not closing
@@ -101,18 +110,18 @@ def parse_page(source: str) -> Page:
                 text.append(" ")
         elif closing:
             end_block()
-            for depth in range(len(open_) - 1, 0, -1):
+            for depth in range(len(open_) - 1, 0, -1) if opened[tag] else ():
                 if page.tags[open_[depth]] == tag:
-                    del open_[depth:]
+                    end_elements(depth)
                     break
-            while silent and len(silent[-1][1]) > len(open_):
+            while silent and silent[-1][1] > len(open_):
                 silent.pop()
         else:
             end_block()
-            ended, outer = ENDED_BY.get(tag, {"p"}), len(silent[-1][1]) - 1 if silent else 0
-            for depth in range(len(open_) - 1, outer, -1):
+            ended, outer = ENDED_BY.get(tag, {"p"}), silent[-1][1] - 1 if silent else 0
+            for depth in range(len(open_) - 1, outer, -1) if any(opened[t] for t in ended) else ():
                 if page.tags[open_[depth]] in ended:
-                    del open_[depth:]
+                    end_elements(depth)
                 elif page.tags[open_[depth]] in CONTAINERS:
                     break
             attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found[3])}
@@ -122,6 +131,7 @@ def parse_page(source: str) -> Page:
             for column, value in ((page.tags, tag), (page.attributes, attributes), (page.parents, open_[-1]), (page.linked, 0)):
                 column.append(value)
             open_.append(len(page.tags) - 1)
+            opened[tag] += 1
     end_block()
     return page
 

@@ -1,7 +1,9 @@
 """The corpus operators against brute force, round trips and held-out accuracy, on rows made up here."""
 
+import itertools
 import math
 import random
+import time
 
 import duckdb
 import numpy as np
@@ -337,6 +339,46 @@ def test_an_element_left_open_in_a_menu_does_not_take_the_article(menu):
     assert found == "Bread\n\nIt rises overnight, then it is baked.\n\nHere a+b is the weight."
 
 
+@pytest.mark.parametrize("menu", [
+    "<img alt=Bob's src=x>", "<a href=/x title=it's>Bob</a>", "<a title='a > b' href=\"/'\">x</a>", '<img alt=5" src=x>', "<a href=?a=b'c>x</a>"])
+def test_quotes_inside_values_do_not_take_the_article(menu):
+    """Made-up page."""
+    page = f"<body><nav>{menu}</nav><article><h1>Bread</h1><p>It isn't done before it's brown.</p></article></body>"
+    assert main_text.main_text(main_text.train(LABELLED_PAGES), page) == "Bread\n\nIt isn't done before it's brown."
+
+
+@pytest.mark.parametrize("name", ["gdpr-overlay", "signup-box", "cookie-banner", "promo", "newsletter", "comments"])
+def test_notices_and_adverts_are_left_out(name):
+    """Made-up page."""
+    page = f"<body><article><h1>Bread</h1><p>It rises overnight, then it is baked.</p></article><div class='{name}'><p>Give us your address today.</p></div></body>"
+    assert main_text.main_text(main_text.train(LABELLED_PAGES), page) == "Bread\n\nIt rises overnight, then it is baked."
+
+
+def test_exact_marginals_of_small_pages():
+    """Messages along the tree give the same marginals as adding up all states of all elements."""
+    model = main_text.train(LABELLED_PAGES)
+    for source in ("<nav>a<p>Text.</nav><div class=x>b<ul><li>c<li>d</ul></div>", "Only text.", "<div><div><p>One.<p>Two</div></div><footer>x</footer>"):
+        page = main_text.parse_page(source)
+        weights = np.zeros((len(page.tags), 2))
+        for states in itertools.product((0, 1), repeat=len(page.tags)):
+            log = model.root[states[0]] + sum(model.child[states[p]][states[k]] for k, p in enumerate(page.parents) if k)
+            log += sum(model.traits[t][s] for s, traits in zip(states, main_text.looks(page)) for t in traits if t in model.traits)
+            weights[range(len(states)), states] += math.exp(log)
+        assert main_text.marginals(model, page) == pytest.approx(weights[:, 1] / weights.sum(1))
+
+
+def test_very_long_and_deep_pages_take_time_in_proportion():
+    def seconds(count):
+        start = time.process_time()
+        for part in ("<div>", "<div></p>", "<li><div>", "</section><div>", "<svg></svg><div>"):
+            main_text.main_text(model, part * count + "<p>End.</p>")
+        return time.process_time() - start
+
+    model = main_text.train(LABELLED_PAGES)
+    assert seconds(16_000) < 12 * seconds(4_000)
+    assert main_text.main_text(model, f"<article><p>{'word ' * 2_000_000}</p></article>").count("word") == 2_000_000
+
+
 def test_empty_tables_give_empty_results(spark, no_docs, tmp_path):
     items = spark.createDataFrame([], "item_id long, text string")
     for found in (near_duplicates.near_duplicate_groups(no_docs, 3, 3), repeated_passages.without_repeats(no_docs),
