@@ -87,11 +87,12 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[int], float], seed: int =
     without words take nothing.  Rows may repeat: each is a document of its own.
     """
     sized = saved(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("texts")).collect()
     sources.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [r["source_size"] for r in sources]
     wanted = targets_of(sizes, [weight_of(k) for k in range(len(sources))])
-    shards = max(1, round(sum(sizes) / shard_words))
+    # Texts without words are dealt out as well, so each text counts like one word more.
+    shards = max(1, round(sum(r["source_size"] + r["texts"] for r in sources) / shard_words))
     blocks = apportion(np.array(wanted), round(sum(wanted) / block_words)).tolist()
     plan = sized.sparkSession.createDataFrame(
         [(r["source"], k, n, t, min(b * block_words, n * MOST_REPEATS)) for k, (r, n, t, b) in enumerate(zip(sources, sizes, wanted, blocks))],
@@ -158,18 +159,20 @@ def mixed_documents(docs: DataFrame, weight_of: Callable[[int], float] = repeati
     plan = mix_sources(docs.where("doc_id is not null"), weight_of, seed)
     tapes = saved(taken_stretches(plan, seed), "mix")
     shards = tapes.agg(F.max("mix_shards")).first()[0] or 1
-    own = F.struct(place_of(docs["doc_id"], seed).alias("place"), docs["doc_id"])
+    # Each row travels as one struct, so its columns may have any names.
+    rows, doc = docs.select(F.struct(*docs.columns).alias("doc")), F.col("doc")
+    own = F.struct(place_of(doc["doc_id"], seed).alias("place"), doc["doc_id"])
     again = [F.coalesce(held.cast("int"), F.lit(0)) for held in (own.between(F.col("mix_from"), F.col("mix_to")), own <= F.col("mix_around"))]
-    whole = F.struct(docs["doc_id"], F.lit(0).alias("start"), F.lit(None).cast("long").alias("words"))
+    whole = F.struct(doc["doc_id"], F.lit(0).alias("start"), F.lit(None).cast("long").alias("words"))
     parts = F.concat(F.array_repeat(whole, F.col("mix_whole") + again[0] + again[1]),
-                     F.filter("mix_cuts", lambda cut: cut["doc_id"] == docs["doc_id"]))
-    taken = docs.where(docs["text"].rlike(WORD)).join(tapes, (shard_of(docs["doc_id"], shards, seed) == F.col("mix_shard"))
-                                                      & docs["source"].eqNullSafe(F.col("mix_source")))
-    taken = taken.select(*[docs[c] for c in docs.columns], F.explode(parts).alias("mix_part"))
-    pieces = F.split(F.regexp_replace(docs["text"], f"^{gap}+", ""), f"(?<={gap})(?!{gap})")
+                     F.filter("mix_cuts", lambda cut: cut["doc_id"] == doc["doc_id"]))
+    taken = rows.where(doc["text"].rlike(WORD)).join(tapes, (shard_of(doc["doc_id"], shards, seed) == F.col("mix_shard"))
+                                                      & doc["source"].eqNullSafe(F.col("mix_source")))
+    taken = taken.select("doc", F.explode(parts).alias("mix_part"))
+    pieces = F.split(F.regexp_replace(doc["text"], f"^{gap}+", ""), f"(?<={gap})(?!{gap})")
     start, words = F.col("mix_part.start").cast("int"), F.col("mix_part.words").cast("int")
-    text = F.when(words.isNull(), docs["text"]).otherwise(F.array_join(F.slice(pieces, start + 1, words), ""))
-    return taken.select([text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    text = F.when(words.isNull(), doc["text"]).otherwise(F.array_join(F.slice(pieces, start + 1, words), ""))
+    return taken.select([(text if c == "text" else doc[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,6 +178,9 @@ def test_mix_meets_its_targets_and_its_texts_agree(docs):
     assert (plan["taken"] <= 3 * plan["size"]).all()
     for _, own in plan.groupby("source", dropna=False):
         assert abs(own["taken"].sum() - own["target"].iloc[0]) <= max(60, 0.02 * own["target"].iloc[0])
+    named_alike = docs.withColumns({c: F.lit(1) for c in ("mix_shard", "mix_part", "mix_source", "mix_cuts", "doc", "size")})
+    assert mixing.mixed_documents(named_alike).columns == named_alike.columns
+    assert mixing.mixed_documents(named_alike).drop("doc", "size").count() == mixing.mixed_documents(docs).count()
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
     taken = {r["doc_id"]: r["taken"] for r in mixing.mix_sources(docs, mixing.repeating_weights).collect() if r["taken"]}
