@@ -87,7 +87,7 @@ def grow_models(texts: dict[str, list[bytes]], least_share: float, longest_conte
     data = np.frombuffer(b"".join(t for k in languages for t in sorted(texts[k])), np.uint8)
     sizes = [[len(t) for t in sorted(texts[k])] for k in languages]
     starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
-    language = np.repeat(np.arange(len(languages)), [sum(s) for s in sizes])
+    language = np.repeat(np.arange(len(languages), dtype=np.int32), [sum(s) for s in sizes])
     lower = np.arange(256)
     lower[ord("A") : ord("Z") + 1] += 32
     known = np.unique(lower[data])
@@ -97,7 +97,7 @@ def grow_models(texts: dict[str, list[bytes]], least_share: float, longest_conte
     # A-Z are learned as a-z and so never come up themselves.
     weights = np.append(np.ones(len(known)), 256 - 26 - len(known))
     symbols, room = symbol_of[data], room_before(starts)
-    contexts, active, depth = np.zeros(len(data), np.int32), np.arange(len(data)), 0
+    contexts, active, depth = np.zeros(len(data), np.int32), np.arange(len(data), dtype=np.int32), 0
     nodes, before, parents = 1, 0, np.zeros(1, np.int64)
     shares = np.full((1, count, len(languages)), 1 / weights.sum())
     tables, edges = [], []
@@ -123,7 +123,7 @@ def grow_models(texts: dict[str, list[bytes]], least_share: float, longest_conte
     return LanguageModels(languages, symbol_of, children, -np.log2(np.concatenate(tables)).astype(np.float32))
 
 
-def learn_languages(labelled: DataFrame, documents_per_language: int = 600, bytes_per_language: int = 2_000_000,
+def learn_languages(labelled: DataFrame, documents_per_language: int = 600, bytes_per_language: int = 1_000_000,
                     least_share: float = 1 / 8192) -> LanguageModels | None:
     """Fit the context tree on a bounded sample of rows with ``doc_id``, ``text`` and ``lang``.
 

@@ -44,7 +44,7 @@ def hashed_terms(word: str) -> list[int]:
 
 def text_terms(text: str | None) -> np.ndarray:
     """All different terms of a whole text, in order."""
-    return np.unique([t for w in set((text or "").encode().split()) for t in hashed_terms(w.decode())]).astype(np.int64)
+    return np.unique([t for w in set((text or "").encode().split()) for t in hashed_terms(w.decode())]).astype(np.int32)
 
 
 def weighty_terms(texts: pa.Array, column: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +84,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, factors: int = 4, chance_ter
     log-likelihood ratio is so high that no more than about ``chance_terms`` of all
     terms would reach it if none had to do with the label.
     """
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts]).astype(np.int64)
-    term = np.concatenate([np.zeros(0, np.int64), *texts])
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.array([len(t) for t in texts], np.int64))
+    term = np.concatenate([np.zeros(0, np.int32), *texts])
     kinds, place = np.unique(term, return_inverse=True)
     hits = np.stack([np.bincount(place, toxic[row] == k, len(kinds)) for k in (0, 1)])
     sizes = np.array([[np.sum(toxic == 0)], [np.sum(toxic == 1)]], float)
@@ -125,14 +125,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents_per_label: int
     share = F.when(F.col("toxic") == 1, documents_per_label / sizes.get(1, 1)).otherwise(documents_per_label / sizes.get(0, 1))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("binary")
     def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([text_terms(t) for t in texts.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([text_terms(t).tobytes() for t in texts.to_pylist()], pa.binary())
 
     # The sample's size is bounded by the parameters, so it can be sent to every task.
     texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = sorted((r["doc_id"], r["terms"], r["toxic"]) for r in texts.select("doc_id", terms("text").alias("terms"), "toxic").collect())
-    return fit([np.array(t, np.int64) for _, t, _ in rows], np.array([y for _, _, y in rows], float))
+    rows = texts.select("doc_id", terms("text").alias("terms"), "toxic").toArrow().sort_by([(c, "ascending") for c in ("doc_id", "terms", "toxic")])
+    return fit([np.frombuffer(t.as_buffer(), np.int32) for t in rows["terms"]], rows["toxic"].to_numpy().astype(float))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
