@@ -11,9 +11,19 @@ from __future__ import annotations
 
 import argparse
 
-from tavola.plans import jobs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tavola.plans import history, jobs
 from tavola.session import build_session
 
+
+def order_history(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Merge a folder's orders into the history; one row per touched day with its lines."""
+    days = history.build_order_history_job(spark, folder, output_dir)
+    return days.select(F.coalesce(F.col("order_day").cast("string"), F.lit("no day")).alias("result"), F.col("line_count").alias("row_count"))
+
+
 GROUPS = {
     "all": jobs.run_all_analyses,
     "loyalty": jobs.run_loyalty_analysis,
@@ -28,6 +38,7 @@ GROUPS = {
     "guest-profiles": jobs.write_guest_loyalty_profile,
     "receipts": jobs.write_order_receipts,
     "purchases": jobs.write_purchases_with_membership,
+    "order-history": order_history,
     "recover-guest-codes": jobs.write_recovered_guest_codes,
 }
 
