@@ -108,15 +108,15 @@ def grow_models(texts: dict[str, list[bytes]], least_share: float, longest_conte
         tables.append(shares)
         depth += 1
         active, steps = one_longer(active, contexts, symbols, room, depth)
-        found, place, frequency = np.unique(steps, return_inverse=True, return_counts=True)
+        frequency = np.bincount(steps)
         kept = (frequency >= max(2, least_share * len(data))) & (depth <= longest_context)
-        number = np.cumsum(kept) - 1 + before + nodes
-        edges.append((found[kept], number[kept]))
-        parents = (found[kept] >> 8) - before
-        before, nodes = before + nodes, int(kept.sum())
-        stays = kept[place]
+        found, number = np.flatnonzero(kept), np.cumsum(kept) - 1 + before + nodes
+        edges.append((found, number[found]))
+        parents = (found >> 8) - before
+        before, nodes = before + nodes, len(found)
+        stays = kept[steps]
         active = active[stays]
-        contexts[active] = number[place[stays]]
+        contexts[active] = number[steps[stays]]
     children = np.zeros((before, count), np.int32)
     for found, number in edges:
         children[found >> 8, found & 255] = number

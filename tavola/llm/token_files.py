@@ -31,7 +31,7 @@ from tavola.session import new_run_dir
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
-PIECE_BYTES = 1 << 24
+PIECE_BYTES = 1 << 23
 # Letters that lower-casing maps one to one, and a run of symbols that tokenizers split from them.
 LETTERS_AND_SYMBOLS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<symbols>[!-/:-@\[-`{-~]*)$"
 # Bytes of each of the four ranks that a control byte describes.
