@@ -1,4 +1,4 @@
-"""How customers rate deliveries, what moves their ratings, and how many couriers are out at once."""
+"""How customers rate deliveries, what moves their ratings, and when couriers are at work."""
 
 from __future__ import annotations
 
@@ -124,6 +124,49 @@ FROM c GROUP BY 1
 """
 
 
+def _joined_spans(spans: DataFrame, keys: tuple[str, ...], gap_minutes: int) -> DataFrame:
+    """Spans of the same keys joined wherever the next one starts less than ``gap_minutes`` after the last pickup."""
+    in_order = Window.partitionBy(*keys).orderBy("shift_start")
+    pause = F.timestamp_diff("MINUTE", F.lag("last_pickup").over(in_order), F.col("shift_start"))
+    numbered = (spans.withColumn("starts", F.when(pause < gap_minutes, 0).otherwise(1))
+                .withColumn("shift", F.sum("starts").over(in_order)))
+    return numbered.groupBy(*keys, "shift").agg(
+        F.min("shift_start").alias("shift_start"), F.max("last_pickup").alias("last_pickup"), F.max("shift_end").alias("shift_end"),
+        *(F.sum(c).alias(c) for c in ("picked_up_orders", "delivered_orders", "total_km"))).drop("shift")
+
+
+def courier_shifts(runs: DataFrame, gap_minutes: int = 240) -> DataFrame:
+    """One row per courier and shift: ``runner_id, shift_start, shift_end, picked_up_orders, delivered_orders, total_km``.
+
+    A pickup ``gap_minutes`` or more after the courier's previous one starts a new
+    shift.  A shift ends when the last of its deliveries does.  Pickups are joined to
+    spans within each day first, so that a courier with very many orders is not
+    sorted in one task; the few spans of each day are then joined across days.
+    """
+    ends = F.col("pickup_at") + F.make_dt_interval(mins=F.coalesce("duration_min", F.lit(0)))
+    moments = fulfilled_runs(runs, "picked_up").groupBy("runner_id", F.to_date("pickup_at").alias("day"), "pickup_at").agg(
+        F.max(ends).alias("shift_end"), F.count(F.lit(1)).alias("picked_up_orders"), F.count_if("is_delivered").alias("delivered_orders"),
+        F.coalesce(F.sum("distance_km"), F.lit(0)).alias("total_km"))
+    spans = moments.withColumnRenamed("pickup_at", "shift_start").withColumn("last_pickup", F.col("shift_start"))
+    shifts = _joined_spans(_joined_spans(spans, ("runner_id", "day"), gap_minutes), ("runner_id",), gap_minutes)
+    return shifts.select("runner_id", "shift_start", "shift_end", "picked_up_orders", "delivered_orders",
+                         F.col("total_km").cast("decimal(20,2)").alias("total_km"))
+
+
+COURIER_SHIFTS_SQL = f"""
+WITH {q.RUNS_CTE},
+p AS (SELECT *, CASE WHEN pickup_at - lag(pickup_at) OVER (PARTITION BY runner_id ORDER BY pickup_at) < INTERVAL 240 MINUTE
+                     THEN 0 ELSE 1 END AS starts
+      FROM runs WHERE is_picked_up),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY runner_id ORDER BY pickup_at) AS shift FROM p)
+SELECT runner_id, min(pickup_at) AS shift_start, max(pickup_at + coalesce(duration_min, 0) * INTERVAL 1 MINUTE) AS shift_end,
+       count(*) AS picked_up_orders, count(*) FILTER (is_delivered) AS delivered_orders,
+       CAST(coalesce(sum(distance_km), 0) AS DECIMAL(20,2)) AS total_km
+FROM s GROUP BY runner_id, shift
+"""
+
+
 rated_deliveries_job = job_of(rated_deliveries, "customer_orders", "runner_orders", "ratings")
 rating_drivers_job = job_of(rating_drivers, "customer_orders", "runner_orders", "ratings")
 peak_deliveries_by_hour_job = job_of(peak_deliveries_by_hour, "runner_orders")
+courier_shifts_job = job_of(courier_shifts, "runner_orders")

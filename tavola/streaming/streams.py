@@ -13,9 +13,9 @@ readers always find a whole one.  Replaying a batch after a failure
 rewrites the same totals, so the output is exactly-once as well.  Late rows
 simply update their group; no watermark drops them, and the state stays
 bounded because every key space here is bounded (toppings, couriers, guests,
-clock hours of the data's time span).
+clock hours of the data's time span).  Only the waits for pickup keep a row per order.
 
-For very large key spaces (millions of guests) run the session with the
+For very large key spaces (millions of guests or orders) run the session with the
 RocksDB state store provider.
 """
 
@@ -27,7 +27,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tavola.functions.lists import valid_ids
-from tavola.operators.cleaning import delivery_flags
+from tavola.functions.parsing import is_cancellation_empty
+from tavola.operators.cleaning import clean_deliveries, delivery_flags
+from tavola.plans import duckdb_common as q
 from tavola.plans.jobs import result_path, write_result
 from tavola.session import path_exists, source_dir
 from tavola.sources.tables import SCHEMAS, conform, load_tables
@@ -84,18 +86,36 @@ def runner_deliveries(runs: DataFrame) -> DataFrame:
         F.sum(F.col("is_delivered").cast("long")).alias("successful_deliveries")))
 
 
+def pickup_waits(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """Orders with lines that were not cancelled: ``order_id, runner_id, order_time, pickup_at, pickup_minutes``.
+
+    An order's lines and its courier order meet as rows of one table, added up per
+    order, so either may arrive first and however late.  Works on streams and on
+    whole tables alike.
+    """
+    ordered = lines.select("order_id", "order_time", F.lit(True).alias("has_lines"))
+    sent = clean_deliveries(runs).select("order_id", "runner_id", "pickup_at", (~is_cancellation_empty("cancellation")).alias("is_cancelled"))
+    orders = ordered.unionByName(sent, allowMissingColumns=True).groupBy("order_id").agg(
+        F.max("runner_id").alias("runner_id"), F.min("order_time").alias("order_time"), F.max("pickup_at").alias("pickup_at"),
+        F.max("has_lines").alias("has_lines"), F.max("is_cancelled").alias("is_cancelled"))
+    return orders.filter(F.col("has_lines") & ~F.coalesce("is_cancelled", F.lit(False))).select(
+        "order_id", "runner_id", "order_time", "pickup_at",
+        F.timestamp_diff("MINUTE", F.col("order_time"), F.col("pickup_at")).alias("pickup_minutes"))
+
+
 # ---------------------------------------------------------------- running
 
 class ChangedInputError(ValueError):
     """A file that a stream has already read holds other rows now."""
 
 
-def refuse_changed_files(spark: SparkSession, source_path: str, checkpoint_path: str) -> None:
+def refuse_changed_files(spark: SparkSession, source_path: str, checkpoint_path: str, source: int = 0) -> None:
     """Raise :class:`ChangedInputError` if a file that the checkpoint knows was written again since it was read.
 
     The checkpoint logs each file with its time of change; both lists stay in Spark.
+    ``source`` is the place of this table among those that the stream reads.
     """
-    log = f"{checkpoint_path}/sources/0"
+    log = f"{checkpoint_path}/sources/{source}"
     if not path_exists(spark, log):
         return
     read = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("file")).select(
@@ -135,11 +155,12 @@ def start_totals(totals: DataFrame, output_dir: str, checkpoint_path: str,
     return writer.start()
 
 
-def _run_to_end(spark: SparkSession, folder: str, table: str, totals: DataFrame, schema: T.StructType, purpose: str,
+def _run_to_end(spark: SparkSession, folder: str, tables: tuple[str, ...], totals: DataFrame, schema: T.StructType, purpose: str,
                 output_dir: str | None, checkpoint_dir: str | None) -> DataFrame:
     run_dir = source_dir(spark, purpose, folder)
     output_dir, checkpoint_path = output_dir or f"{run_dir}/output", checkpoint_dir or f"{run_dir}/checkpoint"
-    refuse_changed_files(spark, stream_source_path(folder, table), checkpoint_path)
+    for source, table in enumerate(tables):
+        refuse_changed_files(spark, stream_source_path(folder, table), checkpoint_path, source)
     start_totals(totals, output_dir, checkpoint_path).awaitTermination()
     if not path_exists(spark, result_path(output_dir, TOTALS)):
         return spark.createDataFrame([], schema)
@@ -156,6 +177,9 @@ HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()
 RUNNER_SCHEMA = T.StructType([T.StructField("runner_id", T.LongType()),
                               T.StructField("total_orders", T.LongType()),
                               T.StructField("successful_deliveries", T.LongType())])
+WAITS_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("runner_id", T.LongType()),
+                             T.StructField("order_time", T.TimestampNTZType()), T.StructField("pickup_at", T.TimestampNTZType()),
+                             T.StructField("pickup_minutes", T.LongType())])
 
 
 def stream_extras_counts(spark: SparkSession, folder: str, output_dir: str | None = None,
@@ -163,7 +187,7 @@ def stream_extras_counts(spark: SparkSession, folder: str, output_dir: str | Non
     """Stream the order lines of ``folder`` into extras counts per topping; return the totals."""
     toppings = load_tables(spark, folder, ("pizza_toppings",))["pizza_toppings"]
     totals = extras_counts(read_stream(spark, folder, "customer_orders"), toppings)
-    return _run_to_end(spark, folder, "customer_orders", totals, EXTRAS_COUNTS_SCHEMA, "stream-extras", output_dir, checkpoint_dir)
+    return _run_to_end(spark, folder, ("customer_orders",), totals, EXTRAS_COUNTS_SCHEMA, "stream-extras", output_dir, checkpoint_dir)
 
 
 def stream_guest_spend(spark: SparkSession, folder: str, output_dir: str | None = None,
@@ -171,27 +195,34 @@ def stream_guest_spend(spark: SparkSession, folder: str, output_dir: str | None
     """Stream the purchases of ``folder`` into spend per guest; return the totals."""
     menu = load_tables(spark, folder, ("menu",))["menu"]
     totals = guest_spend(read_stream(spark, folder, "purchases"), menu)
-    return _run_to_end(spark, folder, "purchases", totals, GUEST_SPEND_SCHEMA, "stream-spend", output_dir, checkpoint_dir)
+    return _run_to_end(spark, folder, ("purchases",), totals, GUEST_SPEND_SCHEMA, "stream-spend", output_dir, checkpoint_dir)
 
 
 def stream_hourly_line_volume(spark: SparkSession, folder: str, output_dir: str | None = None,
                               checkpoint_dir: str | None = None) -> DataFrame:
     """Stream the order lines of ``folder`` into line counts per clock hour; return the totals."""
     totals = hourly_line_volume(read_stream(spark, folder, "customer_orders"))
-    return _run_to_end(spark, folder, "customer_orders", totals, HOURLY_SCHEMA, "stream-hourly", output_dir, checkpoint_dir)
+    return _run_to_end(spark, folder, ("customer_orders",), totals, HOURLY_SCHEMA, "stream-hourly", output_dir, checkpoint_dir)
 
 
 def stream_runner_deliveries(spark: SparkSession, folder: str, output_dir: str | None = None,
                              checkpoint_dir: str | None = None) -> DataFrame:
     """Stream the courier orders of ``folder`` into per-courier counts; return the totals."""
     totals = runner_deliveries(read_stream(spark, folder, "runner_orders"))
-    return _run_to_end(spark, folder, "runner_orders", totals, RUNNER_SCHEMA, "stream-runners", output_dir, checkpoint_dir)
+    return _run_to_end(spark, folder, ("runner_orders",), totals, RUNNER_SCHEMA, "stream-runners", output_dir, checkpoint_dir)
+
+
+def stream_pickup_waits(spark: SparkSession, folder: str, output_dir: str | None = None,
+                        checkpoint_dir: str | None = None) -> DataFrame:
+    """Stream the order lines and courier orders of ``folder`` into each order's wait for pickup; return them."""
+    waits = pickup_waits(read_stream(spark, folder, "customer_orders"), read_stream(spark, folder, "runner_orders"))
+    return _run_to_end(spark, folder, ("customer_orders", "runner_orders"), waits, WAITS_SCHEMA, "stream-waits", output_dir, checkpoint_dir)
 
 
 __all__ = [
-    "SCHEMAS", "ChangedInputError", "extras_counts", "guest_spend", "hourly_line_volume", "read_stream",
+    "SCHEMAS", "ChangedInputError", "extras_counts", "guest_spend", "hourly_line_volume", "pickup_waits", "read_stream",
     "refuse_changed_files", "runner_deliveries", "start_totals", "stream_extras_counts", "stream_guest_spend",
-    "stream_hourly_line_volume", "stream_runner_deliveries", "stream_source_path",
+    "stream_hourly_line_volume", "stream_pickup_waits", "stream_runner_deliveries", "stream_source_path",
 ]
 
 
@@ -229,3 +260,12 @@ SELECT runner_id, CAST(count(*) AS BIGINT) AS total_orders,
                 THEN 1 ELSE 0 END) AS BIGINT) AS successful_deliveries
 FROM runner_orders GROUP BY runner_id
 """
+
+STREAM_PICKUP_WAITS_SQL = f"""
+WITH {q.RUNS_CTE},
+o AS (SELECT order_id, min(order_time) AS order_time FROM customer_orders GROUP BY order_id)
+SELECT o.order_id, r.runner_id, o.order_time, r.pickup_at,
+       datediff('second', date_trunc('second', o.order_time), r.pickup_at) // 60
+         AS pickup_minutes
+FROM o LEFT JOIN runs r ON o.order_id = r.order_id WHERE r.order_id IS NULL OR {q.empty('r.cancellation')}
+"""

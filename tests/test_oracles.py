@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_result, duck_connection
 
-MODULES = ("loyalty", "orders", "delivery", "ingredients", "pricing", "preparation", "quality", "service", "guests")
+MODULES = ("loyalty", "orders", "delivery", "ingredients", "pricing", "preparation", "quality", "service", "guests", "retention")
 FOLDERS = ("sf0.001", "odd")
 
 

@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or double-counting rows."""
 
+import datetime as dt
 import os
 from pathlib import Path
 
@@ -77,3 +78,34 @@ def test_readers_find_whole_totals_after_every_batch(spark, data_dir, scratch_di
     totals = streams.stream_guest_spend(spark, folder, f"{scratch_dir}/out", f"{scratch_dir}/ck")
     stored = spark.read.parquet(jobs.result_path(f"{scratch_dir}/out", "totals"))
     assert sorted(stored.collect(), key=str) == sorted(totals.collect(), key=str)
+
+
+def test_lines_and_pickups_meet_in_either_order_and_after_a_restart(spark, data_dir, scratch_dir):
+    source, folder = _stage(spark, data_dir, scratch_dir, ("customer_orders", "runner_orders"))
+    lines, runs = source["customer_orders"], source["runner_orders"]
+    # Odd orders are placed before they are picked up, even ones are reported by the courier first.
+    odd = F.col("order_id") % 2 == 1
+    lines.filter(odd).write.mode("overwrite").parquet(table_path(folder, "customer_orders"))
+    runs.filter(~odd).write.mode("overwrite").parquet(table_path(folder, "runner_orders"))
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    waiting = streams.stream_pickup_waits(spark, folder, out, ck)
+    assert waiting.filter("pickup_at IS NOT NULL OR runner_id IS NOT NULL").count() == 0
+    assert waiting.count() == lines.filter(odd).select("order_id").distinct().count()
+    lines.filter(~odd).write.mode("append").parquet(table_path(folder, "customer_orders"))
+    runs.filter(odd).write.mode("append").parquet(table_path(folder, "runner_orders"))
+    found = streams.stream_pickup_waits(spark, folder, out, ck)
+    assert sorted(found.collect(), key=str) == sorted(streams.pickup_waits(lines, runs).collect(), key=str)
+
+
+def test_waits_of_hand_made_orders(spark):
+    at = lambda clock: dt.datetime.fromisoformat(f"2021-03-01 {clock}")
+    lines = spark.createDataFrame(
+        [(1, at("10:05:00")), (1, at("10:00:30")), (2, None), (3, at("10:00:00")), (4, at("10:00:00")), (5, at("10:00:00")), (6, at("10:00:00"))],
+        "order_id long, order_time timestamp_ntz")
+    runs = spark.createDataFrame(
+        [(1, 7, "2021-03-01 10:10:00", None), (2, 7, "2021-03-01 10:10:00", ""), (3, 7, "2021-03-01 10:10:00", "Late cancel"),
+         (4, 8, "null", "null"), (6, 8, "2021-03-01 09:58:30", None), (9, 8, "2021-03-01 10:10:00", None)],
+        "order_id long, runner_id long, pickup_time string, cancellation string").withColumns({"distance": F.lit("1"), "duration": F.lit("5")})
+    assert {tuple(r) for r in streams.pickup_waits(lines, runs).collect()} == {
+        (1, 7, at("10:00:30"), at("10:10:00"), 9), (2, 7, None, at("10:10:00"), None), (4, 8, at("10:00:00"), None, None),
+        (5, None, at("10:00:00"), None, None), (6, 8, at("10:00:00"), at("09:58:30"), -1)}
