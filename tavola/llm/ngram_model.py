@@ -9,8 +9,9 @@ unseen word standing for all others.
 Counts are gathered piece by piece: a piece of text sends each of its pairs
 once, so the most frequent words cost one entry per piece.  Words and pairs are
 known by 64-bit hashes and dealt to buckets.  Whoever needs counts, be it to weigh
-a word's followers or to score a part of the documents, asks every bucket for its
-own; discounts are applied to the counts that come back.
+a word's followers or to score a part of the documents, asks the buckets that hold
+them, so questions never outnumber the words and pairs asked about; discounts are
+applied to the counts that come back.
 """
 
 from __future__ import annotations
@@ -195,10 +196,10 @@ def learn_ngrams(texts: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asker, second in zip(batch["bucket"].to_pylist(), batch["second"]):
-                words = distinct_by_bucket(np.frombuffer(second.as_buffer(), "<u8"), buckets)
+                words = {k: w for k, w in enumerate(distinct_by_bucket(np.frombuffer(second.as_buffer(), "<u8"), buckets)) if len(w)}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(buckets, dtype=np.int64)), pa.array(np.full(buckets, asker, np.int64)),
-                     pa.array([packed(w, WORD_BYTES) for w in words], pa.binary())], ["bucket", "asker", "words"])
+                    [pa.array(words.keys(), pa.int64()), pa.array([asker] * len(words), pa.int64()),
+                     pa.array([packed(w, WORD_BYTES) for w in words.values()], pa.binary())], ["bucket", "asker", "words"])
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
         keys, n = joined(counted["words"], "<u8") >> np.uint64(64 - 8 * WORD_BYTES), joined(counted["n"], "<i8")
@@ -224,10 +225,10 @@ def learn_ngrams(texts: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame,
                 keys = pair_keys(np.repeat(words, followers), second)
                 order, edges = _by_bucket(keys, buckets)
                 keys, n = keys[order], n[order]
-                spans = list(zip(edges, edges[1:]))
+                spans = [(k, a, b) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(buckets, dtype=np.int64)), pa.array([packed(keys[a:b], PAIR_BYTES) for a, b in spans], pa.binary()),
-                     pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], ["bucket", "pairs", "pair_n"])
+                    [pa.array([k for k, _, _ in spans], pa.int64()), pa.array([packed(keys[a:b], PAIR_BYTES) for _, a, b in spans], pa.binary()),
+                     pa.array([n[a:b].tobytes() for _, a, b in spans], pa.binary())], ["bucket", "pairs", "pair_n"])
 
     asked = counts.select("bucket", "second").mapInArrow(ask, "bucket long, asker long, words binary")
     answers = asked.groupBy("bucket").cogroup(counts.select("bucket", "words", "n").groupBy("bucket")).applyInArrow(
@@ -275,10 +276,10 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, part_characters: int = 8
     dealt = docs.withColumn("part", F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)))
 
     def ask(part: pa.Table) -> pa.Table:
-        words, pairs = asked_keys(part["text"], buckets)
-        return pa.table({"bucket": np.arange(buckets, dtype=np.int64), "part": np.full(buckets, part["part"][0].as_py(), np.int64),
-                         "words": pa.array([packed(w, WORD_BYTES) for w in words], pa.binary()),
-                         "pairs": pa.array([packed(p, PAIR_BYTES) for p in pairs], pa.binary())})
+        asked = [(k, w, p) for k, (w, p) in enumerate(zip(*asked_keys(part["text"], buckets))) if len(w) or len(p)]
+        return pa.table({"bucket": pa.array([k for k, _, _ in asked], pa.int64()), "part": pa.array([part["part"][0].as_py()] * len(asked), pa.int64()),
+                         "words": pa.array([packed(w, WORD_BYTES) for _, w, _ in asked], pa.binary()),
+                         "pairs": pa.array([packed(p, PAIR_BYTES) for _, _, p in asked], pa.binary())})
 
     def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
         words, pairs = joined(entries["words"], "<u8") >> np.uint64(64 - 8 * WORD_BYTES), np.concatenate([

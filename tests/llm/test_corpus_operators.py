@@ -144,6 +144,12 @@ def test_a_pair_seen_once_scores_above_an_unseen_one(spark):
     assert found[0]["score"] > found[2]["score"] + 0.1
 
 
+def test_scores_do_not_depend_on_how_texts_are_dealt(spark):
+    texts = spark.createDataFrame([(k, f"the fox {k % 5} saw the hen {k % 3}") for k in range(20)], "doc_id long, text string")
+    whole, dealt = ({tuple(r) for r in ngram_model.score_texts(texts, texts.where("doc_id % 2 = 0"), n).collect()} for n in (8_000_000, 4))
+    assert whole == dealt
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
     path = token_files.default_tokenizer()
