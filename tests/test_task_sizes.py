@@ -3,12 +3,26 @@
 import pytest
 
 from tavola import session
-from tavola.plans import ingredients
+from tavola.plans import delivery, ingredients, jobs, loyalty, orders, pricing
 from tavola.sources.tables import SCHEMAS, table_path
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 JOBS = [
     ingredients.effective_ingredients_job,
+    ingredients.ingredient_lists_job,
+    loyalty.menu_price_changes_job,
+    delivery.prep_time_by_order_size_job,
+    delivery.avg_pickup_minutes_per_order_job,
+    jobs.purchases_with_membership_job,
+    ingredients.order_item_labels_job,
+    orders.daily_order_summary_job,
+    delivery.avg_distance_per_order_job,
+    delivery.courier_on_time_share_job,
+    jobs.recover_guest_codes_job,
+    loyalty.product_performance_job,
+    pricing.revenue_cube_job,
+    ingredients.ingredient_usage_job,
+    ingredients.ingredient_lists_job,
 ]
 
 
@@ -27,6 +41,30 @@ def test_partitions_grow_with_the_tables(spark, folder, job, monkeypatch):
     assert int(job(spark, folder).sparkSession.conf.get(PARTITIONS)) > 1000
 
 
+BATCHES = [
+    jobs.run_delivery_analysis,
+    jobs.run_order_metrics,
+]
+
+
+@pytest.mark.parametrize("batch", BATCHES, ids=lambda batch: batch.__name__)
+def test_partitions_of_a_batch_grow_with_the_tables(spark, folder, scratch_dir, batch, monkeypatch):
+    monkeypatch.setattr(session, "SHUFFLE_BYTES", 1)
+    monkeypatch.setattr(jobs, "run_results", lambda spark, tables, *_: next(iter(tables.values())))
+    assert int(batch(spark, folder, scratch_dir).sparkSession.conf.get(PARTITIONS)) > 1000
+
+
+BATCHES = [
+]
+
+
+@pytest.mark.parametrize("batch", BATCHES, ids=lambda batch: batch.__name__)
+def test_partitions_of_a_batch_grow_with_the_tables(spark, folder, scratch_dir, batch, monkeypatch):
+    monkeypatch.setattr(session, "SHUFFLE_BYTES", 1)
+    monkeypatch.setattr(jobs, "run_results", lambda spark, tables, *_: next(iter(tables.values())))
+    assert int(batch(spark, folder, scratch_dir).sparkSession.conf.get(PARTITIONS)) > 1000
+
+
 def test_sized_session_keeps_settings_and_leaves_the_callers_alone(spark):
     before = spark.conf.getAll
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
