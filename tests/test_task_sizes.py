@@ -95,3 +95,7 @@ def test_sized_session_keeps_settings_and_leaves_the_callers_alone(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
         spark.conf.set("spark.sql.session.timeZone", before["spark.sql.session.timeZone"])
+
+
+def test_written_answers_are_not_sorted_by_their_folder(spark):
+    assert int(session.session_for_size(spark, 0).conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
